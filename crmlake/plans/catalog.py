@@ -20,4 +20,16 @@ JOBS = {
     "recent_activity_7d": reports.recent_activity_7d_job,
     "engagement_velocity": reports.engagement_velocity_job,
     "inactive_users": reports.inactive_users_job,
+    "contacts_by_account_type": reports.contacts_by_account_type_job,
+    "address_recency": reports.address_recency_job,
+    "email_verification_recency": reports.email_verification_recency_job,
+    "phone_enrichment_recency": reports.phone_enrichment_recency_job,
+    "classification_recency": reports.classification_recency_job,
+    "address_weekly_pivot": reports.address_weekly_pivot_job,
+    "address_calendar_pivot": reports.address_calendar_pivot_job,
+    "email_verification_weekly_pivot": reports.email_verification_weekly_pivot_job,
+    "classification_weekly_pivot": reports.classification_weekly_pivot_job,
+    "phone_enrichment_weekly_pivot": reports.phone_enrichment_weekly_pivot_job,
+    "interaction_weekly_pivot": reports.interaction_weekly_pivot_job,
+    "weekly_enrichment_report": reports.weekly_enrichment_report_job,
 }
