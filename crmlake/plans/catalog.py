@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crmlake.plans import reports
+from crmlake.plans import entities, feeds, reports
 
 JOBS = {
     "executive_summary": reports.executive_summary_job,
@@ -32,4 +32,18 @@ JOBS = {
     "phone_enrichment_weekly_pivot": reports.phone_enrichment_weekly_pivot_job,
     "interaction_weekly_pivot": reports.interaction_weekly_pivot_job,
     "weekly_enrichment_report": reports.weekly_enrichment_report_job,
+    "accounts_by_id": entities.accounts_by_id_job,
+    "contacts_by_id": entities.contacts_by_id_job,
+    "account_phones_by_domain": entities.account_phones_by_domain_job,
+    "contact_phones_by_email": entities.contact_phones_by_email_job,
+    "account_profiles_by_domain": entities.account_profiles_by_domain_job,
+    "contact_profiles_by_email": entities.contact_profiles_by_email_job,
+    "parse_inbound_feed": feeds.parse_inbound_feed_job,
+    "normalize_account_websites": feeds.normalize_account_websites_job,
+    "clean_account_feed": feeds.clean_account_feed_job,
+    "clean_contact_feed": feeds.clean_contact_feed_job,
+    "validate_entity_feed": feeds.validate_entity_feed_job,
+    "classify_delivery_logs": feeds.classify_delivery_logs_job,
+    "date_delivery_logs": feeds.date_delivery_logs_job,
+    "normalize_click_events": feeds.normalize_click_events_job,
 }

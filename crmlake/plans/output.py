@@ -1,0 +1,25 @@
+"""Where jobs write: a fresh run folder under the session's output root.
+
+The root is ``spark.crmlake.outputDir`` when set, else ``<spark.checkpoint.dir>/crmlake-output``
+(a shared folder on a cluster).  Every call returns a new, not yet existing folder, so
+a job never writes over an earlier run or its own input.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import SparkSession
+
+from crmlake.session import checkpoint_dir
+
+
+def output_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.crmlake.outputDir", None)
+    return root.rstrip("/") if root else f"{checkpoint_dir(spark).rstrip('/')}/crmlake-output"
+
+
+def new_run_dir(spark: SparkSession, kind: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{output_root(spark)}/{kind}/run-{stamp}-{uuid.uuid4().hex[:12]}"
