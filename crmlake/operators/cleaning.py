@@ -219,25 +219,28 @@ def verdict_of(value: Column, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VE
     return out
 
 
-def classify_delivery_logs(items: DataFrame, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS) -> DataFrame:
-    """Address and verdict of each delivery log, or why it is skipped.
-
-    ``items`` are delivery-log messages from :func:`crmlake.sources.feed.feed_items`.
-    """
-    doc = F.col("doc")
+def delivery_verdict_columns(doc: Column, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS):
+    """``(email, verdict, skip_reason)`` of a delivery-log body, as column expressions."""
     recipient = fd.text(doc, "recipient")
     raw_email = F.when(fd.is_text(doc, "recipient") & (recipient != ""), recipient).otherwise(fd.text(doc, "email"))
     email = F.lower(unicode_strip(raw_email))
+    email = F.when(email != "", email)
     status = F.coalesce(unicode_strip(fd.text(doc, "delivery_log.status")), F.lit(""))
     bounce = F.coalesce(unicode_strip(fd.text(doc, "delivery_log.bounce_type")), F.lit(""))
     judged = F.when(F.lower(status) == DELIVERED_STATUS, F.lit("good")).otherwise(
         verdict_of(F.lower(F.when(bounce != "", bounce).otherwise(status)), verdicts))
-    out = items.select("seq", F.when(email != "", email).alias("email"), status.alias("_status"),
-                       bounce.alias("_bounce"), judged.alias("_verdict"))
-    incomplete = F.col("email").isNull() | ((F.col("_status") == "") & (F.col("_bounce") == ""))
-    skip = F.when(incomplete, F.lit("incomplete")).when(F.col("_verdict").isNull(), F.lit("unmappable"))
-    return out.select("seq", "email", F.when(skip.isNull(), F.col("_verdict")).alias("verdict"),
-                      skip.alias("skip_reason"))
+    incomplete = email.isNull() | ((status == "") & (bounce == ""))
+    skip = F.when(incomplete, F.lit("incomplete")).when(judged.isNull(), F.lit("unmappable"))
+    return email, F.when(skip.isNull(), judged), skip
+
+
+def classify_delivery_logs(items: DataFrame, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS) -> DataFrame:
+    """Address and verdict of each delivery log, or why it is skipped.
+
+    ``items`` are delivery-log messages from :func:`crmlake.sources.feed.feed_items`.
+    """
+    email, verdict, skip = delivery_verdict_columns(F.col("doc"), verdicts)
+    return items.select("seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"))
 
 
 # C6 -------------------------------------------------------------------------------
@@ -260,9 +263,8 @@ def _text_date(text: Column) -> tuple[Column, Column]:
     return parsed, digits
 
 
-def date_delivery_logs(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
-    """Date of each delivery log from its first usable date field, with the rule that gave it."""
-    doc = F.col("doc")
+def delivery_date_columns(doc: Column, *, as_of: dt.datetime):
+    """``(log_date, date_rule)`` of a delivery-log body, as column expressions."""
     chosen_text, chosen_is_num = None, None
     for field in DELIVERY_DATE_FIELDS:
         ok = _usable(doc, field)
@@ -277,14 +279,25 @@ def date_delivery_logs(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
                         F.date_add(date_lit(dt.date(1970, 1, 1)), F.floor(seconds / 86400).cast("int")))
     text_value = F.when(~chosen_is_num, chosen_text)
     by_format, by_digits = _text_date(text_value)
-    today = date_lit(as_of.date())
-    out = items.select("seq", epoch_date.alias("_e"), by_format.alias("_f"), by_digits.alias("_d"))
-    return out.select(
-        "seq",
-        F.coalesce("_e", "_f", "_d", today).alias("log_date"),
-        F.when(F.col("_e").isNotNull(), F.lit("epoch")).when(F.col("_f").isNotNull(), F.lit("format"))
-        .when(F.col("_d").isNotNull(), F.lit("digits")).otherwise(F.lit("today")).alias("date_rule"),
-    )
+    log_date = F.coalesce(epoch_date, by_format, by_digits, date_lit(as_of.date()))
+    rule = (F.when(epoch_date.isNotNull(), F.lit("epoch")).when(by_format.isNotNull(), F.lit("format"))
+            .when(by_digits.isNotNull(), F.lit("digits")).otherwise(F.lit("today")))
+    return log_date, rule
+
+
+def date_delivery_logs(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
+    """Date of each delivery log from its first usable date field, with the rule that gave it."""
+    log_date, rule = delivery_date_columns(F.col("doc"), as_of=as_of)
+    return items.select("seq", log_date.alias("log_date"), rule.alias("date_rule"))
+
+
+def judge_delivery_logs(items: DataFrame, *, as_of: dt.datetime,
+                        verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS) -> DataFrame:
+    """Address, verdict, skip reason and date of each delivery log in one pass over the items."""
+    email, verdict, skip = delivery_verdict_columns(F.col("doc"), verdicts)
+    log_date, rule = delivery_date_columns(F.col("doc"), as_of=as_of)
+    return items.select("seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"),
+                        log_date.alias("log_date"), rule.alias("date_rule"))
 
 
 # C7 -------------------------------------------------------------------------------
