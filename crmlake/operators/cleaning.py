@@ -168,13 +168,12 @@ def _section_checks(doc: Column, sections: dict[str, str], entity: str):
     return unknown, too_long
 
 
-def validate_entity_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split account and contact insert messages into verdicts and a quarantine of rejected bodies.
+def judge_entity_items(feed: DataFrame) -> DataFrame:
+    """Account and contact insert messages with their verdict and parsed body.
 
-    Returns ``(verdicts, quarantine)``: ``verdicts`` has ``seq, entity, accepted,
-    reject_reason`` for every item; ``quarantine`` the rejected items with their body.
-    The first failing rule gives the reason: unparsable, missing_source,
-    missing_details, missing_name, unknown_field, too_long.
+    One row per item: ``seq, entity, accepted, reject_reason, feed, received_at,
+    channel, body, doc``.  The first failing rule gives the reason: unparsable,
+    missing_source, missing_details, missing_name, unknown_field, too_long.
     """
     items = fd.parse_bodies(feed.where(F.col("feed").isin("account_insert", "contact_insert")))
     doc = F.col("doc")
@@ -198,10 +197,19 @@ def validate_entity_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.when(is_account, acc_unknown).otherwise(con_unknown), F.lit("unknown_field"))
         .when(F.when(is_account, acc_long).otherwise(con_long), F.lit("too_long"))
     )
-    judged = items.select(
+    return items.select(
         "seq", F.when(is_account, F.lit("account")).otherwise(F.lit("contact")).alias("entity"),
-        reason.alias("reject_reason"), "feed", "received_at", "channel", "body",
+        reason.alias("reject_reason"), "feed", "received_at", "channel", "body", "doc",
     ).withColumn("accepted", F.col("reject_reason").isNull())
+
+
+def validate_entity_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split account and contact insert messages into verdicts and a quarantine of rejected bodies.
+
+    Returns ``(verdicts, quarantine)``: ``verdicts`` has ``seq, entity, accepted,
+    reject_reason`` for every item; ``quarantine`` the rejected items with their body.
+    """
+    judged = judge_entity_items(feed)
     verdicts = judged.select("seq", "entity", "accepted", "reject_reason")
     quarantine = judged.where(~F.col("accepted")).select(
         "seq", "entity", "feed", "received_at", "channel", "body", "reject_reason")
@@ -219,14 +227,35 @@ def verdict_of(value: Column, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VE
     return out
 
 
-def delivery_verdict_columns(doc: Column, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS):
-    """``(email, verdict, skip_reason)`` of a delivery-log body, as column expressions."""
-    recipient = fd.text(doc, "recipient")
-    raw_email = F.when(fd.is_text(doc, "recipient") & (recipient != ""), recipient).otherwise(fd.text(doc, "email"))
+def delivery_fields(items: DataFrame) -> DataFrame:
+    """The fields of delivery-log bodies the rules read, pulled out of ``doc`` once.
+
+    Reading each key once, into plain columns, keeps the rules below small enough
+    for whole-stage code generation.
+    """
+    doc = F.col("doc")
+    cols = [
+        F.col("seq"),
+        fd.text(doc, "recipient").alias("_recipient"),
+        fd.is_text(doc, "recipient").alias("_recipient_is_text"),
+        fd.text(doc, "email").alias("_email"),
+        fd.text(doc, "delivery_log.status").alias("_status"),
+        fd.text(doc, "delivery_log.bounce_type").alias("_bounce"),
+    ]
+    for field in DELIVERY_DATE_FIELDS:
+        path = f"delivery_log.{field}"
+        cols += [fd.text(doc, path).alias(f"_{field}_text"), fd.kind_of(doc, path).alias(f"_{field}_kind")]
+    return items.select(*cols)
+
+
+def delivery_verdict_columns(verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS):
+    """``(email, verdict, skip_reason)`` over :func:`delivery_fields` columns."""
+    recipient = F.col("_recipient")
+    raw_email = F.when(F.col("_recipient_is_text") & (recipient != ""), recipient).otherwise(F.col("_email"))
     email = F.lower(unicode_strip(raw_email))
     email = F.when(email != "", email)
-    status = F.coalesce(unicode_strip(fd.text(doc, "delivery_log.status")), F.lit(""))
-    bounce = F.coalesce(unicode_strip(fd.text(doc, "delivery_log.bounce_type")), F.lit(""))
+    status = F.coalesce(unicode_strip(F.col("_status")), F.lit(""))
+    bounce = F.coalesce(unicode_strip(F.col("_bounce")), F.lit(""))
     judged = F.when(F.lower(status) == DELIVERED_STATUS, F.lit("good")).otherwise(
         verdict_of(F.lower(F.when(bounce != "", bounce).otherwise(status)), verdicts))
     incomplete = email.isNull() | ((status == "") & (bounce == ""))
@@ -239,18 +268,22 @@ def classify_delivery_logs(items: DataFrame, verdicts: dict[str, tuple[str, ...]
 
     ``items`` are delivery-log messages from :func:`crmlake.sources.feed.feed_items`.
     """
-    email, verdict, skip = delivery_verdict_columns(F.col("doc"), verdicts)
-    return items.select("seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"))
+    email, verdict, skip = delivery_verdict_columns(verdicts)
+    return delivery_fields(items).select("seq", email.alias("email"), verdict.alias("verdict"),
+                                         skip.alias("skip_reason"))
 
 
 # C6 -------------------------------------------------------------------------------
 
-def _usable(doc: Column, field: str) -> Column:
-    path = f"delivery_log.{field}"
-    value = fd.text(doc, path)
-    zero = fd.is_number(doc, path) & (F.try_variant_get(doc, f"$['delivery_log']['{field}']", "double") == 0)
-    bool_false = F.coalesce(fd.kind_of(doc, path) == "BOOLEAN", F.lit(False)) & (value == "false")
-    return value.isNotNull() & (value != "") & ~zero & ~bool_false
+def _is_numeric_kind(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(fd._NUMERIC_TYPES), F.lit(False))
+
+
+def _usable(field: str) -> Column:
+    value, kind = F.col(f"_{field}_text"), F.col(f"_{field}_kind")
+    zero = _is_numeric_kind(kind) & (value.try_cast("double") == 0)
+    bool_false = F.coalesce(kind == "BOOLEAN", F.lit(False)) & (value == "false")
+    return value.isNotNull() & (value != "") & ~F.coalesce(zero, F.lit(False)) & ~bool_false
 
 
 def _text_date(text: Column) -> tuple[Column, Column]:
@@ -263,41 +296,46 @@ def _text_date(text: Column) -> tuple[Column, Column]:
     return parsed, digits
 
 
-def delivery_date_columns(doc: Column, *, as_of: dt.datetime):
-    """``(log_date, date_rule)`` of a delivery-log body, as column expressions."""
+def delivery_date_columns(*, as_of: dt.datetime):
+    """``(log_date, date_rule)`` over :func:`delivery_fields` columns."""
     chosen_text, chosen_is_num = None, None
     for field in DELIVERY_DATE_FIELDS:
-        ok = _usable(doc, field)
-        path = f"delivery_log.{field}"
-        t = F.when(ok, fd.text(doc, path))
-        n = F.when(ok, fd.is_number(doc, path))
+        ok = _usable(field)
+        t = F.when(ok, F.col(f"_{field}_text"))
+        n = F.when(ok, _is_numeric_kind(F.col(f"_{field}_kind")))
         chosen_text = t if chosen_text is None else F.coalesce(chosen_text, t)
         chosen_is_num = n if chosen_is_num is None else F.coalesce(chosen_is_num, n)
-    seconds = chosen_text.try_cast("double")
+    return chosen_text, chosen_is_num
+
+
+def _dated(fields: DataFrame, *, as_of: dt.datetime) -> DataFrame:
+    """Add ``log_date`` and ``date_rule`` to :func:`delivery_fields` rows."""
+    chosen_text, chosen_is_num = delivery_date_columns(as_of=as_of)
+    chosen = fields.withColumns({"_chosen": chosen_text, "_chosen_num": chosen_is_num})
+    text = F.col("_chosen")
+    seconds = text.try_cast("double")
     in_range = (seconds >= EPOCH_MIN) & (seconds <= EPOCH_MAX)
-    epoch_date = F.when(chosen_is_num & in_range,
+    epoch_date = F.when(F.col("_chosen_num") & in_range,
                         F.date_add(date_lit(dt.date(1970, 1, 1)), F.floor(seconds / 86400).cast("int")))
-    text_value = F.when(~chosen_is_num, chosen_text)
-    by_format, by_digits = _text_date(text_value)
-    log_date = F.coalesce(epoch_date, by_format, by_digits, date_lit(as_of.date()))
-    rule = (F.when(epoch_date.isNotNull(), F.lit("epoch")).when(by_format.isNotNull(), F.lit("format"))
-            .when(by_digits.isNotNull(), F.lit("digits")).otherwise(F.lit("today")))
-    return log_date, rule
+    by_format, by_digits = _text_date(F.when(~F.col("_chosen_num"), text))
+    dated = chosen.withColumns({"_epoch": epoch_date, "_format": by_format, "_digits": by_digits})
+    log_date = F.coalesce(F.col("_epoch"), F.col("_format"), F.col("_digits"), date_lit(as_of.date()))
+    rule = (F.when(F.col("_epoch").isNotNull(), F.lit("epoch")).when(F.col("_format").isNotNull(), F.lit("format"))
+            .when(F.col("_digits").isNotNull(), F.lit("digits")).otherwise(F.lit("today")))
+    return dated.withColumns({"log_date": log_date, "date_rule": rule})
 
 
 def date_delivery_logs(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
     """Date of each delivery log from its first usable date field, with the rule that gave it."""
-    log_date, rule = delivery_date_columns(F.col("doc"), as_of=as_of)
-    return items.select("seq", log_date.alias("log_date"), rule.alias("date_rule"))
+    return _dated(delivery_fields(items), as_of=as_of).select("seq", "log_date", "date_rule")
 
 
 def judge_delivery_logs(items: DataFrame, *, as_of: dt.datetime,
                         verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS) -> DataFrame:
     """Address, verdict, skip reason and date of each delivery log in one pass over the items."""
-    email, verdict, skip = delivery_verdict_columns(F.col("doc"), verdicts)
-    log_date, rule = delivery_date_columns(F.col("doc"), as_of=as_of)
-    return items.select("seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"),
-                        log_date.alias("log_date"), rule.alias("date_rule"))
+    email, verdict, skip = delivery_verdict_columns(verdicts)
+    return _dated(delivery_fields(items), as_of=as_of).select(
+        "seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"), "log_date", "date_rule")
 
 
 # C7 -------------------------------------------------------------------------------

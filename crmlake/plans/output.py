@@ -21,5 +21,5 @@ def output_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{output_root(spark)}/{kind}/run-{stamp}-{uuid.uuid4().hex[:12]}"

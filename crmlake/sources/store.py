@@ -24,13 +24,20 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 
-def write_run(spark: SparkSession, kind: str, tables: dict[str, DataFrame], *, fmt: str = "parquet",
+def write_run(spark: SparkSession, kind: str, tables: dict, *, fmt: str = "parquet",
               run_dir: str | None = None) -> str:
-    """Write every table of one run, then its completion marker; returns the run folder."""
+    """Write every table of one run, in order, then its completion marker; returns the run folder.
+
+    A value may be a DataFrame or a function of the run folder returning one, so a
+    later table can be derived from one written before it (a step that then reads
+    the written table instead of recomputing its lineage).
+    """
     run_dir = run_dir or new_run_dir(spark, kind)
     for name, df in tables.items():
+        if callable(df):
+            df = df(run_dir)
         df.write.mode("errorifexists").format(fmt).save(f"{run_dir}/{name}")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     marker = spark.createDataFrame([(kind, sorted(tables), stamp)], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{COMPLETE_MARKER}")
     return run_dir
@@ -56,6 +63,11 @@ def latest_complete_run(spark: SparkSession, kind: str) -> str | None:
     return path[: path.rindex(f"/{COMPLETE_MARKER}/")]
 
 
+def read_run_table(spark: SparkSession, run_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One table of a written run."""
+    return spark.read.format(fmt).load(f"{run_dir}/{name}")
+
+
 # Content checks -----------------------------------------------------------------------
 
 def content_fingerprint(df: DataFrame) -> DataFrame:
