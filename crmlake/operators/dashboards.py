@@ -39,16 +39,16 @@ LAST_UPDATE = "last_update"
 NOT_AVAILABLE = "N/A"
 
 
-def row_json(df: DataFrame) -> Column:
-    """Each row of ``df`` as a JSON object, columns in order, nulls kept."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), SNAPSHOT_JSON)
+def row_json(columns: list[str]) -> Column:
+    """Each row as a JSON object of ``columns`` in order, nulls kept."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), SNAPSHOT_JSON)
 
 
-def entries(section: str, df: DataFrame, key: Column | None = None) -> DataFrame:
-    """The rows of one report as snapshot entries."""
+def entries(section: str, df: DataFrame, key: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+    """The rows of one report as snapshot entries (``columns`` default to all of ``df``)."""
     return df.select(F.lit(section).alias("section"),
                      (key if key is not None else F.lit(None)).cast("string").alias("entry_key"),
-                     row_json(df).alias("entry_json"))
+                     row_json(columns or df.columns).alias("entry_json"))
 
 
 def scalar_entry(section: str, value: Column, like: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def classification_entries(
     never = F.lit(S.CLASSIFICATION_NEVER.isoformat()).cast("date")
     oldest = accountscf.where(F.col("cf_925") > never).agg(F.min("cf_925").alias("d"))
     return (
-        entries("data", data.drop("entry_key"), F.col("entry_key"))
+        entries("data", data, F.col("entry_key"), [c for c in data.columns if c != "entry_key"])
         .unionByName(entries("email_status_metrics", email, F.col("email_status")))
         .unionByName(entries("phone_metrics", phone, F.col("platform")))
         .unionByName(entries("address_enhance_metrics", address, F.col("module")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crmlake.plans import entities, feeds, reports
+from crmlake.plans import changes, dashboards, entities, feeds, reports, storage, streams
 
 JOBS = {
     "executive_summary": reports.executive_summary_job,
@@ -46,4 +46,30 @@ JOBS = {
     "classify_delivery_logs": feeds.classify_delivery_logs_job,
     "date_delivery_logs": feeds.date_delivery_logs_job,
     "normalize_click_events": feeds.normalize_click_events_job,
+    "load_crm_tables": storage.load_crm_tables_job,
+    "write_crm_tables": storage.write_crm_tables_job,
+    "export_json_records": storage.export_json_records_job,
+    "assign_entity_ids": changes.assign_entity_ids_job,
+    "build_entity_headers": changes.build_entity_headers_job,
+    "insert_accounts": changes.insert_accounts_job,
+    "insert_contacts": changes.insert_contacts_job,
+    "patch_accounts": changes.patch_accounts_job,
+    "patch_contacts": changes.patch_contacts_job,
+    "apply_email_status": changes.apply_email_status_job,
+    "email_status_audit": changes.email_status_audit_job,
+    "activate_contacts": changes.activate_contacts_job,
+    "activate_accounts": changes.activate_accounts_job,
+    "deactivate_contacts": changes.deactivate_contacts_job,
+    "deactivate_accounts": changes.deactivate_accounts_job,
+    "apply_customer_status": changes.apply_customer_status_job,
+    "ingest_form_submissions": changes.ingest_form_submissions_job,
+    "ingest_click_events": changes.ingest_click_events_job,
+    "stream_click_events": streams.stream_click_events_job,
+    "stream_form_submissions": streams.stream_form_submissions_job,
+    "stream_email_status": streams.stream_email_status_job,
+    "stream_customer_status": streams.stream_customer_status_job,
+    "refresh_interaction_dashboard": dashboards.refresh_interaction_dashboard_job,
+    "read_interaction_dashboard": dashboards.read_interaction_dashboard_job,
+    "refresh_classification_dashboard": dashboards.refresh_classification_dashboard_job,
+    "read_classification_dashboard": dashboards.read_classification_dashboard_job,
 }

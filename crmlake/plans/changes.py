@@ -230,12 +230,6 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
     return write_run(spark, kind, plan)
 
 
-def _old_dates(t: CrmTables, data_type: str) -> DataFrame:
-    table, key, flag, purchase, ex = CS.CUSTOM[data_type]
-    return t[table].select(F.col(key).alias("crmid"), F.col(purchase).alias("_old_purchase"),
-                           F.col(ex).alias("_old_ex"))
-
-
 def activate_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activations by email: the lowest live match per key, or a new contact."""
     run = status_run(spark, tables_dir, (CS.CONTACT,), (CS.ACTIVE,), "contact_activations")
@@ -282,10 +276,18 @@ def apply_customer_status_job(spark: SparkSession, tables_dir: str) -> DataFrame
     t = CrmTables(spark, tables_dir)
     types = (CS.CONTACT, CS.ACCOUNT)
     run = status_run(spark, tables_dir, types, (CS.ACTIVE, CS.INACTIVE), "customer_status")
-    today = date_lit(settings.as_of(spark).date())
-    old = _old_dates(t, CS.CONTACT).withColumn("data_type", F.lit(CS.CONTACT)).unionByName(
-        _old_dates(t, CS.ACCOUNT).withColumn("data_type", F.lit(CS.ACCOUNT)))
-    changes = read_run_table(spark, run, "changes")
+    return with_dates(read_run_table(spark, run, "changes"), t, settings.as_of(spark))
+
+
+def with_dates(changes: DataFrame, t: CrmTables, as_of) -> DataFrame:
+    """Status changes with the first-purchase and ex-customer dates after the change."""
+    today = date_lit(as_of.date())
+    old = None
+    for data_type in (CS.CONTACT, CS.ACCOUNT):
+        table, key, flag, purchase, ex = CS.CUSTOM[data_type]
+        part = t[table].select(F.lit(data_type).alias("data_type"), F.col(key).alias("crmid"),
+                               F.col(purchase).alias("_old_purchase"), F.col(ex).alias("_old_ex"))
+        old = part if old is None else old.unionByName(part)
     return changes.join(old, ["data_type", "crmid"], "left").select(
         "data_type", "match_key", "crmid", "created", "active_flag",
         F.when(F.col("purchase_set"), today).otherwise(F.col("_old_purchase")).alias("first_purchase_date"),

@@ -123,6 +123,16 @@ JSON_OPTIONS = {
 }
 
 
-def to_json_record(columns: list[str], options: dict[str, str] | None = None):
-    """A JSON object of ``columns`` in order, with nulls kept and fixed date and time text."""
-    return F.to_json(F.struct(*columns), {**JSON_OPTIONS, **(options or {})})
+def to_json_record(df: DataFrame, columns: list[str], options: dict[str, str] | None = None):
+    """A JSON object of ``columns`` of ``df`` in order, with nulls kept and fixed date and time text.
+
+    Decimals are written in plain notation with their scale (``0.00000000``, never
+    ``0E-8``): they are rendered as text first and unquoted in the object.
+    """
+    types = dict(df.dtypes)
+    decimals = [c for c in columns if types[c].startswith("decimal")]
+    fields = [F.col(c).cast("string").alias(c) if c in decimals else F.col(c) for c in columns]
+    out = F.to_json(F.struct(*fields), {**JSON_OPTIONS, **(options or {})})
+    for c in decimals:
+        out = F.regexp_replace(out, f'(?<=[{{,])"{c}":"(-?[0-9]+(?:\\.[0-9]+)?)"', f'"{c}":$1')
+    return out
