@@ -74,32 +74,39 @@ def email_status_audit(judged: DataFrame, contactdetails: DataFrame, contactscf:
     )
 
 
+def _as_variant(c):
+    """A scalar column as a variant value (JSON null when null)."""
+    return F.variant_get(F.parse_json(F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})),
+                         "$.v", "variant")
+
+
 def refresh_contact_documents(documents: DataFrame, judged: DataFrame) -> DataFrame:
     """Stored contact documents with the latest verdict and date copied into ``custom_fields``.
 
     ``documents`` has ``email`` (the store's key) and ``document`` (a JSON object).
     A document whose key has a winning log gets ``custom_fields.cf_907`` and
-    ``cf_923`` (``yyyy-MM-dd``), the section being created when missing; other keys
-    of the document are kept.  Documents are never created.  Output: ``email,
-    document, refreshed``.
+    ``cf_923`` (``yyyy-MM-dd``), the section being created when missing; its other
+    keys and values are kept as they were.  Documents are never created.  Output:
+    ``email, document, refreshed``.
     """
     winners = latest_verdicts(judged).select(
         F.col("email").alias("_key"), "verdict", F.date_format("log_date", "yyyy-MM-dd").alias("_date"))
-    parsed = documents.withColumn("_doc", F.try_parse_json("document"))
+    doc = F.try_parse_json("document")
+    parsed = documents.withColumn("_top", F.try_variant_get(doc, "$", "map<string,variant>"))
     joined = parsed.join(winners, parsed.email == winners._key, "left")
-    as_map = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
-    custom = F.coalesce(F.try_variant_get(F.col("_doc"), "$.custom_fields", "map<string,variant>"),
+    top = F.col("_top")
+    custom = F.coalesce(F.try_variant_get(top["custom_fields"], "$", "map<string,variant>"),
                         F.create_map().cast("map<string,variant>"))
     new_custom = F.map_concat(
         F.map_filter(custom, lambda k, v: ~k.isin("cf_907", "cf_923")),
-        F.create_map(F.lit("cf_907"), F.to_variant_object(F.col("verdict")),
-                     F.lit("cf_923"), F.to_variant_object(F.col("_date"))),
+        F.create_map(F.lit("cf_907"), _as_variant(F.col("verdict")),
+                     F.lit("cf_923"), _as_variant(F.col("_date"))),
     )
-    rebuilt = F.map_concat(F.map_filter(as_map, lambda k, v: k != "custom_fields"),
+    rebuilt = F.map_concat(F.map_filter(top, lambda k, v: k != "custom_fields"),
                            F.create_map(F.lit("custom_fields"), F.to_variant_object(new_custom)))
-    hit = F.col("_key").isNotNull() & as_map.isNotNull()
+    hit = F.col("_key").isNotNull() & top.isNotNull()
     return joined.select(
         "email",
-        F.when(hit, F.to_json(F.to_variant_object(rebuilt))).otherwise(F.col("document")).alias("document"),
+        F.when(hit, F.to_json(rebuilt)).otherwise(F.col("document")).alias("document"),
         hit.alias("refreshed"),
     )
