@@ -206,8 +206,9 @@ def apply_to_custom_fields(custom: DataFrame, changes: DataFrame, data_type: str
     return joined.select(*out)
 
 
-def created_entity_tables(changes: DataFrame, *, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Rows of every table for entities created by activations.
+def created_entity_tables(changes: DataFrame, *, as_of: dt.datetime,
+                          names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Rows of every table (or of ``names``) for entities created by activations.
 
     Contacts get rows in all five contact tables; accounts get header, account and
     custom-field rows only (no address rows).
@@ -223,26 +224,27 @@ def created_entity_tables(changes: DataFrame, *, as_of: dt.datetime) -> dict[str
     accounts = new.where(F.col("data_type") == ACCOUNT)
     cid = F.col("crmid")
     ex_date = F.when(F.col("ex_set"), today)
-    return {
-        "crmentity": as_table(header, "crmentity"),
-        "contactdetails": as_table(contacts.select(
+    builders = {
+        "crmentity": lambda: as_table(header, "crmentity"),
+        "contactdetails": lambda: as_table(contacts.select(
             cid.alias("contactid"), F.concat(F.lit("CON"), cid.cast("string")).alias("contact_no"),
             F.col("name1").alias("firstname"), F.col("name2").alias("lastname"), F.col("key_text").alias("email")),
             "contactdetails"),
-        "contactsubdetails": as_table(contacts.select(cid.alias("contactsubscriptionid")), "contactsubdetails"),
-        "contactaddress": as_table(contacts.select(cid.alias("contactaddressid")), "contactaddress"),
-        "contactscf": as_table(contacts.select(
+        "contactsubdetails": lambda: as_table(contacts.select(cid.alias("contactsubscriptionid")), "contactsubdetails"),
+        "contactaddress": lambda: as_table(contacts.select(cid.alias("contactaddressid")), "contactaddress"),
+        "contactscf": lambda: as_table(contacts.select(
             cid.alias("contactid"), F.col("active_flag").alias("cf_927"), today.alias("cf_929"),
             ex_date.alias("cf_931")), "contactscf"),
-        "accounts": as_table(accounts.select(
+        "accounts": lambda: as_table(accounts.select(
             cid.alias("accountid"), F.concat(F.lit("ACC"), cid.cast("string")).alias("account_no"),
             F.col("name1").alias("accountname")), "accounts"),
-        "accountscf": as_table(accounts.select(
+        "accountscf": lambda: as_table(accounts.select(
             cid.alias("accountid"), F.col("key_text").alias("cf_869"), F.lit("").alias("cf_879"),
             F.lit("").alias("cf_909"), F.lit("").alias("cf_911"), F.lit("").alias("cf_913"),
             date_lit(dt.date(1970, 1, 1)).alias("cf_925"), F.col("active_flag").alias("cf_933"),
             today.alias("cf_935"), ex_date.alias("cf_937")), "accountscf"),
     }
+    return {n: build() for n, build in builders.items() if names is None or n in names}
 
 
 def unmatched_keys(messages: DataFrame, live: DataFrame) -> DataFrame:

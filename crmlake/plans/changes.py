@@ -37,6 +37,17 @@ def _reader(spark: SparkSession, name: str):
     return lambda run_dir: read_run_table(spark, run_dir, name)
 
 
+def once_per_run(build):
+    """``build(run_dir)`` computed once per run folder, for several tables built together."""
+    cache: dict[str, object] = {}
+
+    def get(run_dir: str):
+        if run_dir not in cache:
+            cache[run_dir] = build(run_dir)
+        return cache[run_dir]
+    return get
+
+
 def advanced_counter(ids: DataFrame, id_col: str, counter: int) -> DataFrame:
     """One row ``counter``: the largest issued id, or the old counter when none was issued."""
     return ids.agg(F.greatest(F.coalesce(F.max(id_col), F.lit(counter)), F.lit(counter))
@@ -82,9 +93,10 @@ def _insert_run(spark: SparkSession, tables_dir: str, kind: str, rows_of, tables
     staged = _reader(spark, "_staged")
     as_of = settings.as_of(spark)
     table_names = list(tables_of(None, as_of=as_of, names_only=True))
+    tables = once_per_run(lambda r: tables_of(staged(r), as_of=as_of))
     plan = {"_staged": rows_of(numbered)}
     for name in table_names:
-        plan[name] = (lambda n: lambda r: tables_of(staged(r), as_of=as_of)[n])(name)
+        plan[name] = (lambda n: lambda r: tables(r)[n])(name)
     plan["report"] = lambda r: report_of(staged(r))
     plan["counter"] = lambda r: advanced_counter(read_run_table(spark, r, "crmentity"), "crmid", counter)
     plan["quarantine"] = judged.where(~F.col("accepted")).select(
@@ -221,8 +233,9 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
         plan[table] = (lambda d, tb: lambda r: CS.apply_to_custom_fields(t[tb], changes(r), d, as_of=as_of))(
             data_type, table)
     created_names = sorted({n for d in data_types for n in CREATED_TABLES[d]})
+    created = once_per_run(lambda r: CS.created_entity_tables(changes(r), as_of=as_of, names=created_names))
     for name in created_names:
-        plan[f"new_{name}"] = (lambda n: lambda r: CS.created_entity_tables(changes(r), as_of=as_of)[n])(name)
+        plan[f"new_{name}"] = (lambda n: lambda r: created(r)[n])(name)
     plan["unmatched"] = CS.unmatched_keys(usable.where(F.col("reject_reason").isNull()), live)
     plan["rejected"] = messages.where(F.col("reject_reason").isNotNull()).select(
         "seq", "status", "data_type", "reject_reason")

@@ -100,12 +100,16 @@ def save_and_verify(spark: SparkSession, tables: dict[str, DataFrame], kind: str
         back = spark.read.schema(df.schema).parquet(f"{run_dir}/{name}")
         same_schema = [(f.name, f.dataType) for f in back.schema.fields] == \
             [(f.name, f.dataType) for f in df.schema.fields]
-        a = content_fingerprint(df).select(F.lit(name).alias("table_name"), F.col("row_count").alias("in_rows"),
-                                           F.col("content_hash").alias("in_hash"))
-        b = content_fingerprint(back).withColumn("table_name", F.lit(name))
-        row = a.join(b, "table_name").select(
-            "table_name", F.col("row_count").cast("long").alias("row_count"),
-            "content_hash",
+        both = (content_fingerprint(df).withColumn("_side", F.lit("in"))
+                .unionByName(content_fingerprint(back).withColumn("_side", F.lit("back"))))
+
+        def side(c: str, which: str):
+            return F.max(F.when(F.col("_side") == which, F.col(c)))
+        row = both.agg(
+            side("row_count", "in").alias("in_rows"), side("content_hash", "in").alias("in_hash"),
+            side("row_count", "back").alias("row_count"), side("content_hash", "back").alias("content_hash"),
+        ).select(
+            F.lit(name).alias("table_name"), F.col("row_count").cast("long").alias("row_count"), "content_hash",
             (F.lit(same_schema) & (F.col("in_rows") == F.col("row_count"))
              & (F.col("in_hash") == F.col("content_hash"))).alias("matches"),
         )
