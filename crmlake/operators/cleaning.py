@@ -66,7 +66,7 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-# C1 -------------------------------------------------------------------------------
+# Websites ------------------------------------------------------------------------
 
 def normalize_account_websites(accounts: DataFrame) -> DataFrame:
     """Each account with a non-empty website, and its base URL (scheme and authority)."""
@@ -74,7 +74,7 @@ def normalize_account_websites(accounts: DataFrame) -> DataFrame:
             .select("accountid", "website", base_url(F.col("website")).alias("base_url")))
 
 
-# C2 -------------------------------------------------------------------------------
+# Account inserts -----------------------------------------------------------------
 
 def clean_website(value: Column) -> Column:
     """A non-empty website becomes its base URL; other values stay as sent."""
@@ -105,7 +105,7 @@ def clean_account_feed(items: DataFrame) -> DataFrame:
     )
 
 
-# C3 -------------------------------------------------------------------------------
+# Contact messages ----------------------------------------------------------------
 
 def clean_contact_feed(items: DataFrame) -> DataFrame:
     """Phone alias and first-name cut for contact messages that have a details section."""
@@ -121,7 +121,7 @@ def clean_contact_feed(items: DataFrame) -> DataFrame:
     )
 
 
-# C4 -------------------------------------------------------------------------------
+# Validation ----------------------------------------------------------------------
 
 def _known_keys(table: str, extra: tuple[str, ...] = ()) -> Column:
     return F.array(*[F.lit(k) for k in sorted(set(known_fields(table)) | set(extra))])
@@ -216,7 +216,7 @@ def validate_entity_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return verdicts, quarantine
 
 
-# C5 -------------------------------------------------------------------------------
+# Delivery verdicts ---------------------------------------------------------------
 
 def verdict_of(value: Column, verdicts: dict[str, tuple[str, ...]] = DELIVERY_VERDICTS) -> Column:
     """Map a lower-cased status or bounce type to its verdict; null when unmapped."""
@@ -273,7 +273,7 @@ def classify_delivery_logs(items: DataFrame, verdicts: dict[str, tuple[str, ...]
                                          skip.alias("skip_reason"))
 
 
-# C6 -------------------------------------------------------------------------------
+# Delivery dates ------------------------------------------------------------------
 
 def _is_numeric_kind(kind: Column) -> Column:
     return F.coalesce(kind.rlike(fd._NUMERIC_TYPES), F.lit(False))
@@ -338,7 +338,7 @@ def judge_delivery_logs(items: DataFrame, *, as_of: dt.datetime,
         "seq", email.alias("email"), verdict.alias("verdict"), skip.alias("skip_reason"), "log_date", "date_rule")
 
 
-# C7 -------------------------------------------------------------------------------
+# Clicks --------------------------------------------------------------------------
 
 def karachi_wall_time(utc: Column, zone: str = CLICK_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -7,8 +7,9 @@ the entity's own tables.  Patch messages overwrite only the fields they name.
 Numbering never funnels the whole feed through one task: items are bucketed by
 ranges of ``seq``, counted per bucket, and each item's id is the counter plus the
 sizes of all earlier buckets plus its rank inside its bucket.  A bucket holds at
-most ``bucket_width`` items (``seq`` is unique), and the table of bucket offsets
-has one row per bucket, so its size is bounded by the ``seq`` range.
+most ``bucket_width`` items (``seq`` is unique); the width grows with the ``seq``
+range so that there are at most ``MAX_SEQ_BUCKETS`` buckets, which bounds the
+broadcast table of bucket offsets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from crmlake.sources import feed as fd
 from crmlake.sources.schemas import SCHEMAS
 
 SEQ_BUCKET_WIDTH = 1 << 20
+# At most this many buckets, so the broadcast table of bucket offsets stays small.
+MAX_SEQ_BUCKETS = 1 << 17
 # Header defaults for keys a message leaves out (and for nulls in not-null columns).
 HEADER_DEFAULTS = {"smcreatorid": 1, "smownerid": 1, "modifiedby": 1}
 HEADER_FIXED = {"version": 0, "presence": 1, "deleted": 0}
@@ -50,13 +53,19 @@ def issued_id_counter(crmentity: DataFrame) -> int:
 
 
 def number_by_seq(rows: DataFrame, base: int, *, seq_col: str = "seq", out_col: str = "new_id",
-                  bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+                  bucket_width: int = SEQ_BUCKET_WIDTH, max_buckets: int = MAX_SEQ_BUCKETS) -> DataFrame:
     """Give ``rows`` the consecutive ids ``base + 1, base + 2, ...`` in ascending ``seq`` order.
 
     The result does not depend on partitioning; no task sees more than one bucket.
+    Only the ``seq`` range (two numbers) reaches the driver.
     """
+    bounds = rows.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
+    if bounds["lo"] is not None:
+        span = int(bounds["hi"]) - int(bounds["lo"]) + 1
+        bucket_width = max(bucket_width, -(-span // max_buckets))
     bucketed = rows.withColumn("_bucket", F.floor(F.col(seq_col) / F.lit(bucket_width)))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket, at most max_buckets + 1 rows: safe to order in one task and to broadcast.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(seq_col))
