@@ -283,3 +283,185 @@ def form_rows(tables_dir: str) -> list[tuple]:
         post_url = text(doc["FormName"]) if "FormName" in doc else ""
         out.append((seq, 42, AS_OF, email, description, "Web Form Submitted", post_url))
     return out
+
+
+# Feed cleaning -----------------------------------------------------------------------------
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def parse_verdicts(tables_dir: str) -> dict[int, bool]:
+    """Per delivery: does the whole body parse as one JSON object?"""
+    feed = table(tables_dir, "inbound_feed")
+    out = {}
+    for seq, body in zip(feed["seq"], feed["body"]):
+        try:
+            doc = json.loads(body, parse_constant=_reject_constant)
+            out[int(seq)] = isinstance(doc, dict)
+        except ValueError:
+            out[int(seq)] = False
+    return out
+
+
+def normalized_clicks(tables_dir: str) -> dict[int, tuple]:
+    """Per click message: ``(accepted, campaign_id, email, link, timestamp, event_type, campaign_name)``."""
+    out = {}
+    for seq, doc in messages(tables_dir, "click"):
+        required = ("campaign_id", "email", "timestamp", "event_type", "Campaign_name")
+        if any(k not in doc for k in required) or doc["email"] is None:
+            out[seq] = (False, None, None, None, None, None, None)
+            continue
+        ts = doc["timestamp"]
+        digits = (isinstance(ts, int) and not isinstance(ts, bool)) or (
+            isinstance(ts, str) and re.fullmatch(r"[0-9]+", ts))
+        when = AS_OF + KARACHI
+        if digits:
+            secs = int(ts) // 1_000_000_000
+            if EPOCH_MIN <= secs <= EPOCH_MAX:
+                when = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=secs) + KARACHI
+        out[seq] = (True, text(doc["campaign_id"]), text(doc["email"]).strip().lower(),
+                    re.sub(r"\s+", "", text(doc.get("link")) or ""), when, text(doc["event_type"]),
+                    text(doc["Campaign_name"]))
+    return out
+
+
+def cleaned_contacts(tables_dir: str) -> dict[int, tuple]:
+    """Per contact message with a details object: ``(phone_present, phone, firstname, lastname, email)``."""
+    out = {}
+    for kind in ("contact_insert", "contact_patch"):
+        for seq, doc in messages(tables_dir, kind):
+            d = doc.get("contact_details")
+            if not isinstance(d, dict):
+                continue
+            phone = text(d["contactphone"]) if "contactphone" in d else text(d.get("phone"))
+            first = text(d.get("firstname"))
+            out[seq] = ("contactphone" in d or "phone" in d, phone, first[:40] if first is not None else None,
+                        text(d.get("lastname")), text(d.get("email")))
+    return out
+
+
+def base_url(website: str) -> str:
+    m = re.match(r"([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)", website)
+    if not m or m.group(2) == "":
+        return ""
+    return (m.group(1).lower() + "://" + m.group(2))[:100]
+
+
+def _int_or_none(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+        return int(v)
+    return None
+
+
+def _decimal_or_none(v):
+    import decimal
+    if isinstance(v, bool) or v is None:
+        return None
+    try:
+        d = decimal.Decimal(str(v).strip())
+    except decimal.InvalidOperation:
+        return None
+    return d.quantize(decimal.Decimal("0.00001")) if d.is_finite() else None
+
+
+def cleaned_accounts(tables_dir: str) -> dict[int, tuple]:
+    """Per account insert: ``(website, phone, otherphone, employees, cf_871, cf_889, cf_891, cf_879, cf_925)``."""
+    out = {}
+    for seq, doc in messages(tables_dir, "account_insert"):
+        d = doc.get("account_detail") if isinstance(doc.get("account_detail"), dict) else {}
+        c = doc.get("account_custom_fields") if isinstance(doc.get("account_custom_fields"), dict) else {}
+        site = text(d.get("website"))
+        phone = text(d["accountphone"]) if "accountphone" in d else text(d.get("phone"))
+        other = text(d.get("otherphone"))
+        cf_879 = text(c.get("cf_879"))
+        cf_925 = text(c.get("cf_925"))
+        if cf_925 is None or cf_925 == "":
+            day = dt.date(1970, 1, 1)
+        else:
+            try:
+                day = dt.date.fromisoformat(cf_925)
+            except ValueError:
+                day = None
+        out[seq] = (
+            base_url(site) if site else site,
+            phone or None, other or None,
+            _int_or_none(d.get("employees")),
+            _int_or_none(c.get("cf_871")), _int_or_none(c.get("cf_889")), _decimal_or_none(c.get("cf_891")),
+            cf_879 if cf_879 is not None and cf_879.strip() != "" else None,
+            day,
+        )
+    return out
+
+
+def entity_verdicts(tables_dir: str) -> dict[int, tuple]:
+    """Per account or contact insert: ``(entity, accepted, reject_reason)``.
+
+    Known fields and declared lengths are the tables' declared schema.
+    """
+    from crmlake.sources.schemas import TEXT_LENGTHS, known_fields
+    sections = {
+        "account": {"crmentity": "crmentity", "account_detail": "accounts", "account_billads": "accountbillads",
+                    "account_shipad": "accountshipads", "account_ship_address": "accountshipads",
+                    "account_shipads": "accountshipads", "account_custom_fields": "accountscf"},
+        "contact": {"crmentity": "crmentity", "contact_details": "contactdetails",
+                    "contact_subdetails": "contactsubdetails", "contact_address": "contactaddress",
+                    "custom_fields": "contactscf"},
+    }
+    extra_known = {"accounts": {"accountphone"}, "contactdetails": {"contactphone", "leadsource"},
+                   "contactscf": {"cf_941"}}
+    extra_len = {"accounts": {"accountphone": TEXT_LENGTHS["accounts"]["phone"]},
+                 "contactdetails": {"contactphone": TEXT_LENGTHS["contactdetails"]["phone"]}}
+    cleaned_away = {"accounts": {"website"}, "contactdetails": {"firstname"}}
+    feed = table(tables_dir, "inbound_feed")
+    feed = feed[feed["feed"].isin(["account_insert", "contact_insert"])]
+    out = {}
+    for seq, kind, body in zip(feed["seq"], feed["feed"], feed["body"]):
+        entity = "account" if kind == "account_insert" else "contact"
+        seq = int(seq)
+        try:
+            doc = json.loads(body, parse_constant=_reject_constant)
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            out[seq] = (entity, False, "unparsable")
+            continue
+
+        def sec(name):
+            v = doc.get(name)
+            return v if isinstance(v, dict) else None
+        header = sec("crmentity")
+        details = sec("account_detail" if entity == "account" else "contact_details")
+        name_key = "accountname" if entity == "account" else "lastname"
+        unknown = too_long = False
+        for name, tbl in sections[entity].items():
+            m = sec(name)
+            if not m:
+                continue
+            known = set(known_fields(tbl)) | extra_known.get(tbl, set())
+            limits = {**TEXT_LENGTHS.get(tbl, {}), **extra_len.get(tbl, {})}
+            for k, v in m.items():
+                if tbl == "accountscf" and k == "cf_879" and isinstance(v, str) and v.strip() == "":
+                    continue
+                unknown |= k not in known
+                t = text(v)
+                if t is not None and k in limits and k not in cleaned_away.get(tbl, set()):
+                    too_long |= len(t) > limits[k]
+        if not header or "source" not in header:
+            reason = "missing_source"
+        elif not details:
+            reason = "missing_details"
+        elif name_key not in details:
+            reason = "missing_name"
+        elif unknown:
+            reason = "unknown_field"
+        elif too_long:
+            reason = "too_long"
+        else:
+            reason = None
+        out[seq] = (entity, reason is None, reason)
+    return out
