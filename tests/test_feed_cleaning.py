@@ -60,3 +60,31 @@ def test_validate_entity_feed(spark, scale):
     expected = B.entity_verdicts(folder(scale))
     diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected) if got.get(k) != expected.get(k)}
     assert not diff, list(diff.items())[:5]
+
+
+def test_validation_reasons_on_made_up_messages(spark):
+    # Made-up insert messages, one per rejection rule, plus two that pass.
+    import json
+    from crmlake.operators.cleaning import validate_entity_feed
+    bodies = [
+        ("account_insert", '{"crmentity": {"source": "api"}, "account_detail": {"accountname": "A"}'),
+        ("account_insert", json.dumps({"crmentity": {}, "account_detail": {"accountname": "A"}})),
+        ("account_insert", json.dumps({"crmentity": {"source": None}, "account_detail": {}})),
+        ("contact_insert", json.dumps({"crmentity": {"source": ""}, "contact_details": {"email": "x@y.test"}})),
+        ("contact_insert", json.dumps({"crmentity": {"source": "x"}, "contact_details": {"lastname": "L"},
+                                       "custom_fields": {"cf_999": "1"}})),
+        ("account_insert", json.dumps({"crmentity": {"source": "x"},
+                                       "account_detail": {"accountname": "A", "accountphone": "9" * 31}})),
+        ("account_insert", json.dumps({"crmentity": {"source": "x"},
+                                       "account_detail": {"accountname": "A", "website": "http://" + "a" * 200},
+                                       "account_custom_fields": {"cf_879": "   "}})),
+        ("contact_insert", json.dumps({"crmentity": {"source": "x"},
+                                       "contact_details": {"lastname": "L", "firstname": "F" * 60}})),
+    ]
+    feed = spark.createDataFrame([(i + 1, k, None, "api", b) for i, (k, b) in enumerate(bodies)],
+                                 "seq bigint, feed string, received_at timestamp_ntz, channel string, body string")
+    verdicts, quarantine = validate_entity_feed(feed)
+    got = {r.seq: r.reject_reason for r in verdicts.collect()}
+    assert got == {1: "unparsable", 2: "missing_source", 3: "missing_details", 4: "missing_name",
+                   5: "unknown_field", 6: "too_long", 7: None, 8: None}
+    assert {r.seq for r in quarantine.collect()} == {1, 2, 3, 4, 5, 6}
