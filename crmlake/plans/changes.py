@@ -85,17 +85,23 @@ def build_entity_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Inserts -----------------------------------------------------------------------------
 
+INSERT_TABLES = {
+    "account_insert": ("crmentity", "accounts", "accountbillads", "accountshipads", "accountscf"),
+    "contact_insert": ("crmentity", "contactdetails", "contactsubdetails", "contactaddress", "contactscf"),
+}
+
+
 def _insert_run(spark: SparkSession, tables_dir: str, kind: str, rows_of, tables_of, report_of) -> DataFrame:
+    """Validate, number and split insert messages of one kind; returns the report read back."""
     t = CrmTables(spark, tables_dir)
     counter = R.issued_id_counter(t.crmentity)
     judged = C.judge_entity_items(_feed(spark, tables_dir, (kind,)))
     numbered = R.number_by_seq(judged.where("accepted").select("seq", "doc"), counter)
     staged = _reader(spark, "_staged")
     as_of = settings.as_of(spark)
-    table_names = list(tables_of(None, as_of=as_of, names_only=True))
     tables = once_per_run(lambda r: tables_of(staged(r), as_of=as_of))
     plan = {"_staged": rows_of(numbered)}
-    for name in table_names:
+    for name in INSERT_TABLES[kind]:
         plan[name] = (lambda n: lambda r: tables(r)[n])(name)
     plan["report"] = lambda r: report_of(staged(r))
     plan["counter"] = lambda r: advanced_counter(read_run_table(spark, r, "crmentity"), "crmid", counter)
@@ -105,27 +111,15 @@ def _insert_run(spark: SparkSession, tables_dir: str, kind: str, rows_of, tables
     return read_run_table(spark, run, "report")
 
 
-def _account_tables(rows, *, as_of, names_only=False):
-    if names_only:
-        return ("crmentity", "accounts", "accountbillads", "accountshipads", "accountscf")
-    return R.account_insert_tables(rows, as_of=as_of)
-
-
-def _contact_tables(rows, *, as_of, names_only=False):
-    if names_only:
-        return ("crmentity", "contactdetails", "contactsubdetails", "contactaddress", "contactscf")
-    return R.contact_insert_tables(rows, as_of=as_of)
-
-
 def insert_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new account messages: header, account and custom rows, address rows when sent."""
-    return _insert_run(spark, tables_dir, "account_insert", R.account_insert_rows, _account_tables,
+    return _insert_run(spark, tables_dir, "account_insert", R.account_insert_rows, R.account_insert_tables,
                        R.account_insert_report)
 
 
 def insert_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new contact messages into all five contact tables."""
-    return _insert_run(spark, tables_dir, "contact_insert", R.contact_insert_rows, _contact_tables,
+    return _insert_run(spark, tables_dir, "contact_insert", R.contact_insert_rows, R.contact_insert_tables,
                        R.contact_insert_report)
 
 

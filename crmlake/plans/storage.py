@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.sources import store
+from crmlake.sources.store import new_run_dir
 from crmlake.sources.tables import CrmTables, load_crm_tables
-from crmlake.plans.output import new_run_dir
 
 SAVED_TABLES = ("crmentity", "accounts", "accountscf", "contactdetails", "contactscf")
 EXPORT_COLUMNS = ("accountid", "accountname", "annualrevenue", "website", "createdtime", "cf_869", "cf_925", "cf_933")

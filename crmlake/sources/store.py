@@ -9,12 +9,13 @@ each gets a new folder, and a failed run simply lacks its marker.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crmlake.plans.output import new_run_dir, output_root
+from crmlake.session import checkpoint_dir
 
 COMPLETE_MARKER = "_complete"
 MARKER_SCHEMA = T.StructType([
@@ -24,6 +25,18 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where runs are written: ``spark.crmlake.outputDir``, else ``<spark.checkpoint.dir>/crmlake-output``."""
+    root = spark.conf.get("spark.crmlake.outputDir", None)
+    return root.rstrip("/") if root else f"{checkpoint_dir(spark).rstrip('/')}/crmlake-output"
+
+
+def new_run_dir(spark: SparkSession, kind: str) -> str:
+    """A new, not yet existing run folder of ``kind``; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_root(spark)}/{kind}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def write_run(spark: SparkSession, kind: str, tables: dict, *, fmt: str = "parquet",
               run_dir: str | None = None) -> str:
     """Write every table of one run, in order, then its completion marker; returns the run folder.
