@@ -69,11 +69,16 @@ def metadata(spark, as_of: dt.datetime) -> DataFrame:
 
 # Interaction dashboard ----------------------------------------------------------------
 
-def interaction_entries(interactions: DataFrame, interaction_types: DataFrame, *, as_of: dt.datetime) -> DataFrame:
-    """Every row of the fifteen engagement reports as a snapshot entry (section = report name)."""
+def interaction_entries(interactions: DataFrame, interaction_types: DataFrame, *, as_of: dt.datetime,
+                        users: DataFrame | None = None) -> DataFrame:
+    """Every row of the fifteen engagement reports as a snapshot entry (section = report name).
+
+    ``users`` may pass a stored per-user aggregate, which the four per-user reports
+    then read instead of each aggregating the whole log again.
+    """
     out = None
     for name, build in I.REPORTS.items():
-        part = entries(name, build(interactions, interaction_types, as_of))
+        part = entries(name, build(interactions, interaction_types, as_of, users))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -242,9 +242,12 @@ def segment_of(n: Column, bands=SEGMENT_BANDS) -> Column:
     return expr
 
 
-def user_segmentation(interactions: DataFrame, bands=SEGMENT_BANDS) -> DataFrame:
-    """Users banded by event count: size, share of users, volume, mean events and mean active days."""
-    users = per_user(interactions).withColumn("user_segment", segment_of(F.col("n"), bands))
+def user_segmentation(interactions: DataFrame, bands=SEGMENT_BANDS, users: DataFrame | None = None) -> DataFrame:
+    """Users banded by event count: size, share of users, volume, mean events and mean active days.
+
+    ``users`` may pass a stored :func:`per_user` table instead of aggregating ``interactions``.
+    """
+    users = (per_user(interactions) if users is None else users).withColumn("user_segment", segment_of(F.col("n"), bands))
     order = F.lit(len(bands))
     for rank, (label, _) in reversed(list(enumerate(bands))):
         order = F.when(F.col("user_segment") == label, F.lit(rank)).otherwise(order)
@@ -360,9 +363,9 @@ def monthly_trends(interactions: DataFrame) -> DataFrame:
     )
 
 
-def retention_analysis(interactions: DataFrame) -> DataFrame:
+def retention_analysis(interactions: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """One row: users with email, one-time and returning users, repeat rate, events per user."""
-    users = per_user(interactions)
+    users = per_user(interactions) if users is None else users
     agg = users.agg(
         F.count(F.lit(1)).alias("total_users_with_email"),
         F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("one_time_users"),
@@ -398,9 +401,10 @@ def recent_activity_7d(
     )
 
 
-def engagement_velocity(interactions: DataFrame, limit: int = TOP_VELOCITY) -> DataFrame:
+def engagement_velocity(interactions: DataFrame, limit: int = TOP_VELOCITY,
+                        users: DataFrame | None = None) -> DataFrame:
     """Emails with more than one event over more than one day, top ``limit`` by rounded events per day."""
-    users = per_user(interactions).withColumn("span", _span_days(F.col("first_at"), F.col("last_at")))
+    users = (per_user(interactions) if users is None else users).withColumn("span", _span_days(F.col("first_at"), F.col("last_at")))
     return (
         users.where((F.col("n") > 1) & (F.col("span") > 0))
         .select(
@@ -418,11 +422,11 @@ def engagement_velocity(interactions: DataFrame, limit: int = TOP_VELOCITY) -> D
 
 def inactive_users(
     interactions: DataFrame, *, as_of: dt.datetime, idle_days: int = INACTIVE_AFTER_DAYS,
-    limit: int = TOP_INACTIVE,
+    limit: int = TOP_INACTIVE, users: DataFrame | None = None,
 ) -> DataFrame:
     """Emails last seen more than ``idle_days`` calendar days before ``as_of``, longest idle first."""
     today = F.lit(as_of.date().isoformat()).cast("date")
-    users = per_user(interactions).withColumn(
+    users = (per_user(interactions) if users is None else users).withColumn(
         "idle", F.datediff(today, F.to_date("last_at")).cast("int"))
     return (
         users.where(F.col("idle") > idle_days)
@@ -438,21 +442,22 @@ def inactive_users(
     )
 
 
-# Report name -> builder(interactions, interaction_types, as_of); used by the dashboard.
+# Report name -> builder(interactions, interaction_types, as_of, users); ``users`` is an optional
+# stored per-user aggregate shared by the four per-user reports.  Used by the dashboard.
 REPORTS = {
-    "executive_summary": lambda i, t, a: executive_summary(i),
-    "interaction_type_breakdown": lambda i, t, a: interaction_type_breakdown(i, t),
-    "weekly_trends_dashboard": lambda i, t, a: weekly_trends_dashboard(i, t, as_of=a),
-    "daily_trends_30d": lambda i, t, a: daily_trends_30d(i, as_of=a),
-    "hourly_patterns": lambda i, t, a: hourly_patterns(i),
-    "day_of_week_analysis": lambda i, t, a: day_of_week_analysis(i),
-    "user_segmentation": lambda i, t, a: user_segmentation(i),
-    "top_users": lambda i, t, a: top_users(i, t),
-    "status_distribution": lambda i, t, a: status_distribution(i, t),
-    "post_performance": lambda i, t, a: post_performance(i, t),
-    "monthly_trends": lambda i, t, a: monthly_trends(i),
-    "retention_analysis": lambda i, t, a: retention_analysis(i),
-    "recent_activity_7d": lambda i, t, a: recent_activity_7d(i, t, as_of=a),
-    "engagement_velocity": lambda i, t, a: engagement_velocity(i),
-    "inactive_users": lambda i, t, a: inactive_users(i, as_of=a),
+    "executive_summary": lambda i, t, a, u=None: executive_summary(i),
+    "interaction_type_breakdown": lambda i, t, a, u=None: interaction_type_breakdown(i, t),
+    "weekly_trends_dashboard": lambda i, t, a, u=None: weekly_trends_dashboard(i, t, as_of=a),
+    "daily_trends_30d": lambda i, t, a, u=None: daily_trends_30d(i, as_of=a),
+    "hourly_patterns": lambda i, t, a, u=None: hourly_patterns(i),
+    "day_of_week_analysis": lambda i, t, a, u=None: day_of_week_analysis(i),
+    "user_segmentation": lambda i, t, a, u=None: user_segmentation(i, users=u),
+    "top_users": lambda i, t, a, u=None: top_users(i, t),
+    "status_distribution": lambda i, t, a, u=None: status_distribution(i, t),
+    "post_performance": lambda i, t, a, u=None: post_performance(i, t),
+    "monthly_trends": lambda i, t, a, u=None: monthly_trends(i),
+    "retention_analysis": lambda i, t, a, u=None: retention_analysis(i, users=u),
+    "recent_activity_7d": lambda i, t, a, u=None: recent_activity_7d(i, t, as_of=a),
+    "engagement_velocity": lambda i, t, a, u=None: engagement_velocity(i, users=u),
+    "inactive_users": lambda i, t, a, u=None: inactive_users(i, as_of=a, users=u),
 }
