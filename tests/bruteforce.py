@@ -465,3 +465,63 @@ def entity_verdicts(tables_dir: str) -> dict[int, tuple]:
             reason = None
         out[seq] = (entity, reason is None, reason)
     return out
+
+
+# Patches -----------------------------------------------------------------------------------
+
+def _fix_details(entity: str, m: dict) -> dict:
+    m = dict(m)
+    if entity == "account":
+        if "website" in m:
+            site = text(m["website"])
+            m["website"] = base_url(site) if site else site
+        if "employees" in m and text(m["employees"]) == "":
+            del m["employees"]
+        alias = "accountphone"
+    else:
+        if "firstname" in m and m["firstname"] is not None:
+            m["firstname"] = text(m["firstname"])[:40]
+        alias = "contactphone"
+    if alias in m:
+        m["phone"] = m.pop(alias)
+    return m
+
+
+def patches(tables_dir: str, entity: str) -> dict[tuple, str | None]:
+    """``{(id, section, field): final text}`` after replaying the patch messages in arrival order."""
+    header = set(table(tables_dir, "crmentity")["crmid"])
+    if entity == "account":
+        sections = [
+            ("crmentity", ("crmentity",), header),
+            ("account_detail", ("account_detail", "account_details"), set(table(tables_dir, "accounts")["accountid"])),
+            ("account_billads", ("account_billads",), set(table(tables_dir, "accountbillads")["accountaddressid"])),
+            ("account_shipads", ("account_shipad", "account_ship_address", "account_shipads"),
+             set(table(tables_dir, "accountshipads")["accountaddressid"])),
+            ("account_custom_fields", ("account_custom_fields",), set(table(tables_dir, "accountscf")["accountid"])),
+        ]
+        details, id_key = "account_detail", "account_id"
+    else:
+        sections = [
+            ("crmentity", ("crmentity",), header),
+            ("contact_details", ("contact_details",), set(table(tables_dir, "contactdetails")["contactid"])),
+            ("custom_fields", ("custom_fields",), set(table(tables_dir, "contactscf")["contactid"])),
+        ]
+        details, id_key = "contact_details", "contact_id"
+    final, stamped = {}, set()
+    for seq, doc in messages(tables_dir, f"{entity}_patch"):
+        eid = _int_or_none(doc.get(id_key))
+        if eid is None or eid not in header:
+            continue
+        for section, names, existing in sections:
+            m = next((doc[n] for n in names if isinstance(doc.get(n), dict)), None)
+            if m is None or eid not in existing:
+                continue
+            if section == details:
+                m = _fix_details(entity, m)
+            for k, v in m.items():
+                final[(eid, section, k)] = text(v)
+            if section == "crmentity" and m:
+                stamped.add(eid)
+    for eid in stamped:
+        final[(eid, "crmentity", "modifiedtime")] = AS_OF.strftime("%Y-%m-%d %H:%M:%S")
+    return final

@@ -133,6 +133,15 @@ def test_inserted_accounts_round_trip(spark):
     assert report.join(headers, report.accountid == headers.crmid, "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_patches_match_replay(spark, scale):
+    for entity, job in (("account", changes.patch_accounts_job), ("contact", changes.patch_contacts_job)):
+        got = {(r[0], r.section, r.field): r.value for r in job(spark, folder(scale)).collect()}
+        expected = B.patches(folder(scale), entity)
+        diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected) if got.get(k) != expected.get(k)}
+        assert not diff, (entity, list(diff.items())[:5])
+
+
 def test_patch_accounts_keeps_last_sent_value(spark):
     out = changes.patch_accounts_job(spark, folder("sf0.01"))
     assert out.groupBy("accountid", "section", "field").count().where("count > 1").count() == 0
