@@ -247,7 +247,8 @@ def user_segmentation(interactions: DataFrame, bands=SEGMENT_BANDS, users: DataF
 
     ``users`` may pass a stored :func:`per_user` table instead of aggregating ``interactions``.
     """
-    users = (per_user(interactions) if users is None else users).withColumn("user_segment", segment_of(F.col("n"), bands))
+    users = per_user(interactions) if users is None else users
+    users = users.withColumn("user_segment", segment_of(F.col("n"), bands))
     order = F.lit(len(bands))
     for rank, (label, _) in reversed(list(enumerate(bands))):
         order = F.when(F.col("user_segment") == label, F.lit(rank)).otherwise(order)
@@ -404,7 +405,8 @@ def recent_activity_7d(
 def engagement_velocity(interactions: DataFrame, limit: int = TOP_VELOCITY,
                         users: DataFrame | None = None) -> DataFrame:
     """Emails with more than one event over more than one day, top ``limit`` by rounded events per day."""
-    users = (per_user(interactions) if users is None else users).withColumn("span", _span_days(F.col("first_at"), F.col("last_at")))
+    users = per_user(interactions) if users is None else users
+    users = users.withColumn("span", _span_days(F.col("first_at"), F.col("last_at")))
     return (
         users.where((F.col("n") > 1) & (F.col("span") > 0))
         .select(
