@@ -4,7 +4,8 @@ Each job computes new rows or new table versions, writes them as one complete ru
 under the session's output root (:mod:`crmlake.sources.store`) and returns its
 report read back from that run, so the caller's action does not recompute the
 job.  Inputs are never written over: an insert or append run holds the rows to
-add, a patch or status run holds new versions of the tables it changes.
+add, a patch or status run holds new versions of the tables it changes (and only
+of those; a table it leaves alone keeps its input version).
 
 Steps a later step reads twice are written once inside the run (``_staged``) and
 read back, which cuts their lineage; no data passes through the driver except
@@ -133,10 +134,12 @@ def _patch_run(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     items = fd.feed_items(_feed(spark, tables_dir, (kind,)), kind)
     changes, not_found = R.patch_changes(items, tables, entity=entity, as_of=settings.as_of(spark))
     staged = _reader(spark, "changes")
+    # The sections that received changes: at most one row per section reaches the driver.
+    touched = once_per_run(lambda r: {row.section for row in staged(r).select("section").distinct().collect()})
     plan = {"changes": changes}
     for section, (table, key) in targets.items():
-        plan[table] = (lambda s, tb, k: lambda r: R.apply_changes(tables[tb], tb, k, staged(r), s))(
-            section, table, key)
+        plan[table] = (lambda s, tb, k: lambda r: R.apply_changes(tables[tb], tb, k, staged(r), s)
+                       if s in touched(r) else None)(section, table, key)
     plan["not_found"] = not_found
     run = write_run(spark, kind, plan)
     id_col = "accountid" if entity == "account" else "contactid"

@@ -44,21 +44,27 @@ def write_run(spark: SparkSession, kind: str, tables: dict, *, fmt: str = "parqu
     A value may be a DataFrame or a function of the run folder returning one, so a
     later table can be derived from one written before it (a step that then reads
     the written table instead of recomputing its lineage).  A value may also be a
-    pair ``(value, partition_columns)`` for a table written partitioned.
+    pair ``(value, partition_columns)`` for a table written partitioned.  A function
+    that returns ``None`` writes nothing (a table the run leaves unchanged); the
+    marker lists the tables written.
     """
     run_dir = run_dir or new_run_dir(spark, kind)
+    written = []
     for name, df in tables.items():
         partition_by = ()
         if isinstance(df, tuple):
             df, partition_by = df
         if callable(df):
             df = df(run_dir)
+        if df is None:
+            continue
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{run_dir}/{name}")
+        written.append(name)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    marker = spark.createDataFrame([(kind, sorted(tables), stamp)], MARKER_SCHEMA)
+    marker = spark.createDataFrame([(kind, sorted(written), stamp)], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{COMPLETE_MARKER}")
     return run_dir
 

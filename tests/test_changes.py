@@ -166,3 +166,26 @@ def test_export_json_records_keep_nulls_and_text_forms(spark):
         assert rec["accountid"] == r.accountid
         assert rec["createdtime"] is None or "T" in rec["createdtime"]
     assert any(v is None for r in rows for v in json.loads(r.record).values())
+
+
+def test_patched_tables_carry_the_changes(spark):
+    from crmlake.sources import store
+    from crmlake.sources.tables import read_table
+    out = changes.patch_contacts_job(spark, folder("sf0.01")).collect()
+    run = store.latest_complete_run(spark, "contact_patch")
+    before = {r.contactid: r.asDict() for r in read_table(spark, folder("sf0.01"), "contactdetails").collect()}
+    after = {r.contactid: r.asDict() for r in spark.read.parquet(f"{run}/contactdetails").collect()}
+    assert set(after) == set(before)
+    sent = {}
+    for r in out:
+        if r.section == "contact_details":
+            sent.setdefault(r.contactid, {})[r.field] = r.value
+    strings = {f.name for f in read_table(spark, folder("sf0.01"), "contactdetails").schema.fields
+               if f.dataType.simpleString() == "string"}
+    for cid, row in after.items():
+        fields = sent.get(cid, {})
+        for name, value in row.items():
+            if name in fields and name in strings:
+                assert value == fields[name], (cid, name)
+            elif name not in fields:
+                assert value == before[cid][name], (cid, name)
