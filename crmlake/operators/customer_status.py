@@ -118,7 +118,7 @@ def key_summaries(messages: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(messages: DataFrame, live: DataFrame, counter: int) -> DataFrame:
+def status_changes(messages: DataFrame, live: DataFrame, counter: int, *, create: bool = True) -> DataFrame:
     """The entities a status feed changes, one row each, and the entities it creates.
 
     ``messages`` from :func:`status_messages`; ``live`` from :func:`live_contacts`
@@ -133,7 +133,8 @@ def status_changes(messages: DataFrame, live: DataFrame, counter: int) -> DataFr
     reach every live match.  Without a live match the earliest activation creates
     the entity; deactivations before it find nothing, later ones reach it.  The
     target's flag follows the key's last effective message.  New ids follow
-    ``counter`` in the order of the creating message's ``seq``.
+    ``counter`` in the order of the creating message's ``seq``.  With ``create``
+    false (a feed known to hold no activations) the creation step is left out.
     """
     keys = key_summaries(messages)
     matched = live.join(keys.select("data_type", "match_key"), ["data_type", "match_key"], "left_semi")
@@ -158,6 +159,8 @@ def status_changes(messages: DataFrame, live: DataFrame, counter: int) -> DataFr
               .select("data_type", "match_key", "crmid", F.lit(False).alias("created"), F.lit("0").alias("active_flag"),
                       F.lit(False).alias("purchase_set"), F.lit(True).alias("ex_set"),
                       F.lit(None).cast("string").alias("key_text"), "name1", "name2"))
+    if not create:
+        return existing.unionByName(others)
     # Keys without a live match: the earliest activation creates the entity.
     to_create = per_key.where(F.col("t").isNull() & F.col("first_active").isNotNull())
     numbered = number_by_seq(to_create.withColumn("_seq", F.col("first_active")), counter, seq_col="_seq",

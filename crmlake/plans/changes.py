@@ -214,8 +214,9 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
     """Apply customer-status messages of the given kinds and statuses; returns the run folder.
 
     The run holds ``changes`` (one row per changed or created entity), new versions of
-    the custom-field tables, the rows of created entities (``new_<table>``), the
-    unmatched and rejected messages and the advanced counter.
+    the custom-field tables, the unmatched and rejected messages and, when
+    activations are applied, the rows of created entities (``new_<table>``) and the
+    advanced counter.
     """
     t = CrmTables(spark, tables_dir)
     as_of = settings.as_of(spark)
@@ -224,19 +225,21 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
     usable = messages.where(F.col("data_type").isin(*data_types) & F.col("status").isin(*statuses))
     live = _live(t, data_types)
     changes = _reader(spark, "changes")
-    plan = {"changes": CS.status_changes(usable, live, counter)}
+    plan = {"changes": CS.status_changes(usable, live, counter, create=CS.ACTIVE in statuses)}
     for data_type in data_types:
         table = CS.CUSTOM[data_type][0]
         plan[table] = (lambda d, tb: lambda r: CS.apply_to_custom_fields(t[tb], changes(r), d, as_of=as_of))(
             data_type, table)
-    created_names = sorted({n for d in data_types for n in CREATED_TABLES[d]})
-    created = once_per_run(lambda r: CS.created_entity_tables(changes(r), as_of=as_of, names=created_names))
-    for name in created_names:
-        plan[f"new_{name}"] = (lambda n: lambda r: created(r)[n])(name)
+    if CS.ACTIVE in statuses:
+        # Only activations create entities (and so advance the id counter).
+        created_names = sorted({n for d in data_types for n in CREATED_TABLES[d]})
+        created = once_per_run(lambda r: CS.created_entity_tables(changes(r), as_of=as_of, names=created_names))
+        for name in created_names:
+            plan[f"new_{name}"] = (lambda n: lambda r: created(r)[n])(name)
+        plan["counter"] = lambda r: advanced_counter(changes(r).where("created"), "crmid", counter)
     plan["unmatched"] = CS.unmatched_keys(usable.where(F.col("reject_reason").isNull()), live)
     plan["rejected"] = messages.where(F.col("reject_reason").isNotNull()).select(
         "seq", "status", "data_type", "reject_reason")
-    plan["counter"] = lambda r: advanced_counter(changes(r).where("created"), "crmid", counter)
     return write_run(spark, kind, plan)
 
 
