@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 from crmlake import settings
 from crmlake.operators import dashboards as D
 from crmlake.operators import interactions as I
+from crmlake.operators import reference_sql
 from crmlake.sources.store import latest_complete_run, read_run_table, write_run
 from crmlake.sources.tables import CrmTables
 
 INTERACTION_KIND = "interaction_dashboard"
 CLASSIFICATION_KIND = "classification_dashboard"
 
+# Rows the engagement snapshot stores per report, stated in DuckDB SQL by counting the rows of each
+# report's own statement.
+REFRESH_INTERACTION_DASHBOARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS row_count FROM (\n{reference_sql(name)}\n) r"
+    for name in I.REPORTS
+)
+
 
 def _stored(spark: SparkSession, run: str) -> DataFrame:
     return read_run_table(spark, run, "entries").unionByName(read_run_table(spark, run, "metadata"))

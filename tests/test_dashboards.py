@@ -82,3 +82,9 @@ def test_classification_snapshot_equals_scorecard(spark, fresh_output):
     assert {(r.updated_at, r.last_update) for r in rows} == {("2025-06-28 12:00:00", "2025-06-28 12:00:00")}
     oldest = recency.first().overall_oldest_date.isoformat()
     assert {r.overall_oldest_date for r in rows} == {oldest}
+
+
+def test_refresh_interaction_dashboard_matches_its_sql(spark, fresh_output):
+    from tests.oracle import assert_same
+    assert_same(dashboards.refresh_interaction_dashboard_job(spark, TABLES),
+                dashboards.REFRESH_INTERACTION_DASHBOARD_SQL, TABLES)
