@@ -57,3 +57,17 @@ def test_new_clicks_do_not_depend_on_partitioning(spark):
     rows = [sorted(tuple(r) for r in ING.new_clicks(ING.click_rows(
         normalize_click_events(items.repartition(n), as_of=AS_OF))).collect()) for n in (1, 5)]
     assert rows[0] == rows[1]
+
+
+def test_wide_pivot_keeps_every_cell(spark):
+    from crmlake.operators.pivots import interaction_weekly_pivot, to_wide
+    t = CrmTables(spark, TABLES)
+    long = interaction_weekly_pivot(t.interactions, t.interaction_types, start=dt.date(2025, 3, 5),
+                                    end=dt.date(2025, 5, 21))
+    wide = to_wide(long.drop("total_interactions"), ["interaction_type", "status"])
+    weeks = [c for c in wide.columns if c not in ("interaction_type", "status")]
+    assert weeks == sorted(r.week for r in long.select("week").distinct().collect())
+    sums = {(r.interaction_type, r.status): r.s for r in
+            long.groupBy("interaction_type", "status").agg(F.sum("n").alias("s")).collect()}
+    for row in wide.collect():
+        assert sum(row[w] or 0 for w in weeks) == sums[(row.interaction_type, row.status)]
