@@ -8,8 +8,9 @@ add, a patch or status run holds new versions of the tables it changes (and only
 of those; a table it leaves alone keeps its input version).
 
 Steps a later step reads twice are written once inside the run (``_staged``) and
-read back, which cuts their lineage; no data passes through the driver except
-the id counter, a single number.
+read back, which cuts their lineage; nothing passes through the driver but single
+numbers (the id counter, the range of ``seq`` being numbered) and the names of the
+sections a patch run touched.
 """
 
 from __future__ import annotations
