@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
 from crmlake.llm.common import new_folder, read_table
+from crmlake.llm.fingerprints import near_duplicates
+from crmlake.llm.license_scan import scan_licenses
+from crmlake.llm.phrase_index import contamination
 from crmlake.llm.token_files import read_token_files, write_token_files
+from crmlake.llm.vector_forest import near_vectors
 from crmlake.llm.web_archives import assemble_captures, read_archives, write_archives
 from crmlake.llm.word_encoding import decode_documents, encode_documents
 
@@ -43,3 +47,30 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri"]
     responses = captures.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long"))
     return responses.select(columns).union(revisits.select(columns))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most four bits."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, most_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of at least 0.95 and keep one of each connected group."""
+    found = near_vectors(read_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the licenses that each document refers to or carries a notice of."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_references").alias("n_base"), "first_word", "last_word",
+        F.array_join("reference_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark passages of 13 words that each document repeats."""
+    found = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=13)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        "contaminated", "n_near")
