@@ -7,6 +7,7 @@ once and put the ids back by position.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -41,13 +42,13 @@ def split_words(text, tokenizer_json: str):
 
 
 class WordEncoder:
-    """Ids of words, each distinct word encoded once for as long as it is remembered.
+    """Ids of words, as little-endian 32-bit integers; each word is encoded once while it is remembered.
 
-    ``known`` maps words to their ids from the start; of the others at most ``remembered``
-    are kept between batches, which bounds memory and changes no result.
+    ``known`` maps words to their ids from the start.  When more than ``remembered`` others
+    have come up, those of the latest batch are kept, which bounds memory and changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, known: dict | None = None, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, known: dict[str, bytes] | None = None, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,22 +57,22 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known, self.remembered, self.seen = known or {}, remembered, {}
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def encode(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """``(offsets, ids)``: the ids of row i are ``ids[offsets[i]:offsets[i + 1]]``."""
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.seen) > self.remembered:
-            self.seen = {}
+            self.seen = {w: self.seen[w] for w in distinct if w in self.seen}
         new = [w for w in distinct if w not in self.seen and w not in self.known]
         for at in range(0, len(new), 50_000):  # the encoder's own objects are large
             part = new[at:at + 50_000]
             self.seen.update(zip(part, self.encode_words(part)))
         of_word = [self.seen[w] if w in self.seen else self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word))
-        ids = np.fromiter(itertools.chain.from_iterable(of_word), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
+        ids = np.frombuffer(b"".join(of_word), "<i4")
         each = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids)
         at = coded.indices.to_numpy()
         tokens_before = np.concatenate([[0], np.cumsum(sizes[at])])
@@ -79,6 +80,12 @@ class WordEncoder:
         return tokens_before[starts], each.take(coded.indices).flatten().to_numpy()
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which remembers words from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def row_blocks(batch: pa.RecordBatch, size: str, most: int = 24_000_000):
     """``batch`` in slices whose ``size`` column sums to about ``most``, so memory stays bounded."""
     block = np.cumsum(batch.column(size).to_numpy(zero_copy_only=False)) // most

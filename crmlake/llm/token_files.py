@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.llm.bpe_words import WordEncoder, row_blocks, split_words
+from crmlake.llm.bpe_words import row_blocks, split_words, worker_encoder
 from crmlake.llm.common import file_system
 
 # Numbers of the seekable zstandard format.
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         for whole in batches:
             for batch in row_blocks(whole, "size"):
                 if encoder is None:
-                    encoder = WordEncoder(sent.value)
+                    encoder = worker_encoder(sent.value)
                     system, path = file_system(name)
                     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.llm.bpe_words import WordEncoder, row_blocks, split_words
+from crmlake.llm.bpe_words import WordEncoder, row_blocks, split_words, worker_encoder
 from crmlake.llm.common import staged
 
 
 def word_table(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17, longest: int = 40) -> DataFrame:
-    """``(word, ids)``: recurring words of at most ``longest`` characters, the most frequent first.
+    """``(word, ids)``, ids as little-endian 32-bit integers: recurring words of at most ``longest`` characters, the most frequent first.
 
     Only as many frequencies are taken, from the highest down, as fit into ``most_words`` rows.
     """
@@ -36,9 +36,9 @@ def word_table(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17,
         for batch in batches:
             column = batch.column("word")
             yield pa.RecordBatch.from_arrays(
-                [column, pa.array(encoder.encode_words(column.to_pylist()), pa.list_(pa.int32()))], ["word", "ids"])
+                [column, pa.array(encoder.encode_words(column.to_pylist()), pa.binary())], ["word", "ids"])
 
-    return table.mapInArrow(encode, "word string, ids array<int>")
+    return table.mapInArrow(encode, "word string, ids binary")
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17) -> DataFrame:
@@ -53,7 +53,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, most_words: int = 1 <
     sent = context.broadcast(tokenizer_json)
 
     def encode(batches):
-        encoder = WordEncoder(sent.value, known.value, remembered=100_000)
+        encoder = worker_encoder(sent.value)
+        encoder.known = known.value
         for whole in batches:
             for batch in row_blocks(whole, "size"):
                 offsets, ids = encoder.encode(batch.column("words"))
