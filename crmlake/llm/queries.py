@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
-from crmlake.llm.common import new_folder, read_table
+from crmlake.llm.common import new_folder, read_table, staged
 from crmlake.llm.fingerprints import near_duplicates
 from crmlake.llm.license_scan import scan_licenses
 from crmlake.llm.phrase_index import contamination
@@ -38,7 +38,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read them back and assemble one row per capture."""
     files = write_archives(read_table(spark, tables_dir, "pages"), new_folder(spark, "web-archives"))
-    captures = assemble_captures(read_archives(spark, files)).select(
+    records = staged(read_archives(spark, files).drop("payload"), "records")
+    captures = assemble_captures(records).select(
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "record_id", "target_uri",
         "payload_bytes", "payload_digest", "record_type", F.col("refers_to").alias("original"))
     originals = captures.where("record_type = 'response'").select(
