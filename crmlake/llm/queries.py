@@ -9,6 +9,9 @@ from crmlake.llm.bpe_words import tokenizer_file
 from crmlake.llm.common import new_folder, read_table, staged
 from crmlake.llm.fingerprints import near_duplicates
 from crmlake.llm.license_scan import scan_licenses
+from crmlake.llm.line_quality import fit_line_field, score_quality
+from crmlake.llm.line_templates import drop_recurring_lines
+from crmlake.llm.page_text import extract_text
 from crmlake.llm.phrase_index import contamination
 from crmlake.llm.token_files import read_token_files, write_token_files
 from crmlake.llm.vector_forest import near_vectors
@@ -75,3 +78,31 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=13)
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         "contaminated", "n_near")
+
+
+LEAST_QUALITY = 0.7
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
+
+
+def scored_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with a quality score, learned from the labels that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(f"not ({HELD_OUT})")
+    return score_quality(docs, fit_line_field(read_table(spark, tables_dir, "documents"), labels))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document by its lines."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return scored_documents(spark, docs, tables_dir).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines whose template an earlier document already has."""
+    found = drop_recurring_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
