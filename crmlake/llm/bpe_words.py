@@ -48,7 +48,7 @@ class WordEncoder:
     have come up, those of the latest batch are kept, which bounds memory and changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, known: dict[str, bytes] | None = None, remembered: int = 500_000):
+    def __init__(self, tokenizer_json: str, known: dict[str, bytes] | None = None, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,8 +67,8 @@ class WordEncoder:
         if len(self.seen) > self.remembered:
             self.seen = {w: self.seen[w] for w in distinct if w in self.seen}
         new = [w for w in distinct if w not in self.seen and w not in self.known]
-        for at in range(0, len(new), 50_000):  # the encoder's own objects are large
-            part = new[at:at + 50_000]
+        for at in range(0, len(new), 10_000):  # the encoder's own objects are large
+            part = new[at:at + 10_000]
             self.seen.update(zip(part, self.encode_words(part)))
         of_word = [self.seen[w] if w in self.seen else self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
@@ -86,10 +86,11 @@ def worker_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def row_blocks(batch: pa.RecordBatch, size: str, most: int = 24_000_000):
+def row_blocks(batch: pa.RecordBatch, size: str, most: int = 8_000_000):
     """``batch`` in slices whose ``size`` column sums to about ``most``, so memory stays bounded."""
     block = np.cumsum(batch.column(size).to_numpy(zero_copy_only=False)) // most
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for a, b in itertools.pairwise(cuts):
         if b > a:
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
