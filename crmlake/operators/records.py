@@ -28,7 +28,7 @@ from crmlake.operators.cleaning import (
     clean_website,
 )
 from crmlake.sources import feed as fd
-from crmlake.sources.schemas import SCHEMAS
+from crmlake.sources.schemas import REQUIRED, SCHEMAS
 
 SEQ_BUCKET_WIDTH = 1 << 20
 # At most this many buckets, so the broadcast table of bucket offsets stays small.
@@ -99,7 +99,10 @@ def build_entity_headers(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
     for name in ("createdtime", "modifiedtime"):
         cols.append(F.coalesce(header[name].try_cast("timestamp_ntz"), now).alias(name))
     for name, default in HEADER_FIXED.items():
-        cols.append(F.coalesce(header[name].try_cast("int"), F.lit(default)).alias(name))
+        value = F.coalesce(header[name].try_cast("int"), F.lit(default))
+        if name not in REQUIRED["crmentity"]:  # an explicit null stays
+            value = F.when(F.map_contains_key(header, name) & header[name].isNull(), None).otherwise(value)
+        cols.append(value.alias(name))
     return items.select(*cols)
 
 
@@ -310,7 +313,7 @@ def _fix_account_section(name: str, m: Column) -> Column:
         return m
     has_alias = F.map_contains_key(m, ACCOUNT_PHONE_ALIAS)
     m = F.transform_values(m, lambda k, v: F.when(k == "website", clean_website(v)).otherwise(v))
-    m = F.map_filter(m, lambda k, v: ~((k == "employees") & (v == "")) & ~((k == "phone") & has_alias))
+    m = F.map_filter(m, lambda k, v: ~F.coalesce((k == "employees") & (v == ""), F.lit(False)) & ~((k == "phone") & has_alias))
     return F.transform_keys(m, lambda k, v: F.when(k == ACCOUNT_PHONE_ALIAS, F.lit("phone")).otherwise(k))
 
 
@@ -370,7 +373,8 @@ def apply_changes(table: DataFrame, table_name: str, key: str, changes: DataFram
     """A new version of ``table``: each row overwritten only in the fields a change names.
 
     Changes are folded into one map per id (bounded by the table's column count)
-    and left-joined on the key; rows without changes pass through unchanged.
+    and left-joined on the key; rows without changes pass through unchanged.  A value that
+    doesn't fit the column's type, or a null for a column declared not null, keeps the stored one.
     """
     per_id = (changes.where(F.col("section") == section)
               .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_m")))
@@ -381,5 +385,9 @@ def apply_changes(table: DataFrame, table_name: str, key: str, changes: DataFram
             out.append(F.col(key))
             continue
         sent = F.coalesce(F.map_contains_key(F.col("_m"), f.name), F.lit(False))
-        out.append(F.when(sent, F.col("_m")[f.name].try_cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
+        value = F.col("_m")[f.name]
+        fits = value.try_cast(f.dataType).isNotNull()
+        if f.name not in REQUIRED[table_name]:
+            fits = fits | value.isNull()
+        out.append(F.when(sent & fits, value.try_cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
     return joined.select(*out)

@@ -96,19 +96,22 @@ def contacts_by_account_type(contactdetails: DataFrame, accounts: DataFrame) ->
 
 def address_recency(
     freetagged_objects: DataFrame, accountscf: DataFrame, contactscf: DataFrame,
-    *, as_of: dt.datetime, limit: int = SCORECARD_LIMIT,
+    *, as_of: dt.datetime, limit: int | None = None,
 ) -> DataFrame:
-    """Address-work events per stage, counted back 1, 7 and 30 days from midnight of ``as_of``."""
+    """Address-work events per stage, counted back 1, 7 and 30 days from midnight of ``as_of``.
+
+    Every stage has its row; a dashboard may ask for the first ``limit`` only.
+    """
     m = midnight(as_of)
     cutoffs = (m - dt.timedelta(days=1), m - dt.timedelta(days=7), m - dt.timedelta(days=30))
     events = address_events(freetagged_objects, accountscf, contactscf)
-    return (
+    stages = (
         events.groupBy("metric_type")
         .agg(*recency_counts(F.col("event_at"), cutoffs)[:3], F.count(F.lit(1)).alias("total"))
         .select(F.col("metric_type").alias("module"), "last_24h", "last_7d", "last_30d", "total")
         .orderBy(stage_rank(F.col("module")), F.asc("module"))
-        .limit(limit)
     )
+    return stages if limit is None else stages.limit(limit)
 
 
 def email_verification_recency(

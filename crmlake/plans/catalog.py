@@ -38,6 +38,8 @@ JOBS = {
     "contact_phones_by_email": entities.contact_phones_by_email_job,
     "account_profiles_by_domain": entities.account_profiles_by_domain_job,
     "contact_profiles_by_email": entities.contact_profiles_by_email_job,
+    "account_engagement": entities.account_engagement_job,
+    "enrichment_status": entities.enrichment_status_job,
     "parse_inbound_feed": feeds.parse_inbound_feed_job,
     "normalize_account_websites": feeds.normalize_account_websites_job,
     "clean_account_feed": feeds.clean_account_feed_job,

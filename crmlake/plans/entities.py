@@ -1,4 +1,4 @@
-"""Lookup jobs over a tables folder: every stored key looked up in bulk."""
+"""Lookups and overviews over a tables folder, for all its accounts and contacts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators import lookups as L
+from crmlake.operators import overviews as O
 from crmlake.sources.tables import CrmTables
 
 
@@ -43,3 +44,14 @@ def contact_profiles_by_email_job(spark: SparkSession, tables_dir: str) -> DataF
     t = CrmTables(spark, tables_dir)
     keys = L.distinct_keys(F.col("email"), "email_key", t.contactdetails, lower=True)
     return L.contact_profiles_by_email(keys, t.crmentity, t.contactdetails, t.contactscf)
+
+
+def account_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CrmTables(spark, tables_dir)
+    return O.account_engagement(t.interactions, t.crmentity, t.accounts, t.contactdetails)
+
+
+def enrichment_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = CrmTables(spark, tables_dir)
+    return O.enrichment_status(t.crmentity, t.accounts, t.accountscf, t.contactdetails, t.contactscf,
+                               t.phone_enrichment_logs, t.freetagged_objects)

@@ -28,8 +28,13 @@ def parse_bodies(feed: DataFrame) -> DataFrame:
     ``accepted`` is true iff the whole body parses as one JSON object; white space
     around it, key order, spacing and escapes do not matter.
     """
+    # Of a repeated key the last value counts; by default the parser rejects such an object.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value.  What follows it breaks a list or an object around it.
+    alone = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull())
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) & alone
     return (
         feed.withColumn("doc", doc)
         .withColumn("accepted", is_object)
@@ -118,5 +123,6 @@ def section(doc: Column, name: str) -> Column:
 
 
 def first_section(doc: Column, names: tuple[str, ...]) -> Column:
-    """The first of several alternative section names that is present."""
-    return F.coalesce(*[section(doc, n) for n in names])
+    """The first of several alternative section names that is filled, else the first present."""
+    found = [section(doc, n) for n in names]
+    return F.coalesce(*[F.when(F.size(s) > 0, s) for s in found], *found)

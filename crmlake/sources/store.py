@@ -102,7 +102,8 @@ def content_fingerprint(df: DataFrame) -> DataFrame:
     Two 64-bit row hashes with different seeds are summed as exact decimals, so
     the result does not depend on row order or partitioning and needs one pass.
     """
-    cols = [F.col(c) for c in df.columns]
+    # A hash skips nulls, so each column is hashed with whether it is null.
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("crmlake"), *cols).cast("decimal(38,0)")
     agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))

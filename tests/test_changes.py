@@ -138,8 +138,9 @@ def test_patches_match_replay(spark, scale):
     for entity, job in (("account", changes.patch_accounts_job), ("contact", changes.patch_contacts_job)):
         got = {(r[0], r.section, r.field): r.value for r in job(spark, folder(scale)).collect()}
         expected = B.patches(folder(scale), entity)
-        diff = {k: (got.get(k), expected.get(k)) for k in set(got) | set(expected) if got.get(k) != expected.get(k)}
-        assert not diff, (entity, list(diff.items())[:5])
+        # A cleared field is a row with a null value, so rows are compared, not values by key.
+        diff = set(got.items()) ^ set(expected.items())
+        assert not diff, (entity, sorted(diff, key=str)[:5])
 
 
 def test_patch_accounts_keeps_last_sent_value(spark):
@@ -189,3 +190,15 @@ def test_patched_tables_carry_the_changes(spark):
                 assert value == fields[name], (cid, name)
             elif name not in fields:
                 assert value == before[cid][name], (cid, name)
+
+
+def test_unfit_patch_values_keep_the_stored_ones(spark):
+    from crmlake.operators.records import apply_changes
+    from crmlake.sources.schemas import SCHEMAS
+    stored = {"accountid": 1, "accountname": "Acme", "account_no": "A1", "employees": 5, "industry": "Tools", "rating": "good"}
+    row = tuple(stored.get(f.name) for f in SCHEMAS["accounts"].fields)
+    table = spark.createDataFrame([row], SCHEMAS["accounts"])
+    sent = {"employees": "many", "accountname": None, "industry": None, "rating": "poor"}
+    changes = spark.createDataFrame([(1, "account_detail", k, v) for k, v in sent.items()], "id long, section string, field string, value string")
+    new = apply_changes(table, "accounts", "accountid", changes, "account_detail").first()
+    assert (new.employees, new.accountname, new.industry, new.rating) == (5, "Acme", None, "poor")
