@@ -171,6 +171,7 @@ def test_export_json_records_keep_nulls_and_text_forms(spark):
 
 def test_patched_tables_carry_the_changes(spark):
     from crmlake.sources import store
+    from crmlake.sources.schemas import REQUIRED
     from crmlake.sources.tables import read_table
     out = changes.patch_contacts_job(spark, folder("sf0.01")).collect()
     run = store.latest_complete_run(spark, "contact_patch")
@@ -187,7 +188,8 @@ def test_patched_tables_carry_the_changes(spark):
         fields = sent.get(cid, {})
         for name, value in row.items():
             if name in fields and name in strings:
-                assert value == fields[name], (cid, name)
+                kept = fields[name] is None and name in REQUIRED["contactdetails"]
+                assert value == (before[cid][name] if kept else fields[name]), (cid, name)
             elif name not in fields:
                 assert value == before[cid][name], (cid, name)
 
