@@ -82,7 +82,9 @@ class Blocks(HTMLParser):
         self.open.append((tag, self.kind(tag, attrs)))
 
     def finish(self) -> None:
-        """Take in what is left at the end of the page."""
+        """Take in what is left at the end of the page, but for a tag that never ends."""
+        if re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.rawdata = ""
         super().close()
         self.end_block()
 
