@@ -81,9 +81,9 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: str) -> WordEncoder:
+def worker_encoder(tokenizer_json: str, remembered: int = 200_000) -> WordEncoder:
     """The encoder of this Python worker, which remembers words from one task to the next."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, remembered=remembered)
 
 
 def row_blocks(batch: pa.RecordBatch, size: str, most: int = 8_000_000):

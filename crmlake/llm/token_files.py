@@ -25,6 +25,8 @@ from crmlake.llm.common import file_system
 # Numbers of the seekable zstandard format.
 DIRECTORY_MAGIC, SEEK_TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
+#: Words whose ids a Python worker keeps, and bytes of text that it encodes at once.
+REMEMBERED_WORDS, BLOCK_BYTES = 500_000, 24_000_000
 FILES = "file string, n_docs long, n_tokens long, first_doc long, last_doc long"
 
 
@@ -124,9 +126,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         writer, name = None, f"{folder}/data/part-{uuid.uuid4().hex}.tokens.zst"
         encoder = None
         for whole in batches:
-            for batch in row_blocks(whole, "size"):
+            for batch in row_blocks(whole, "size", BLOCK_BYTES):
                 if encoder is None:
-                    encoder = worker_encoder(sent.value)
+                    encoder = worker_encoder(sent.value, REMEMBERED_WORDS)
                     system, path = file_system(name)
                     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
