@@ -11,16 +11,18 @@ import functools
 import itertools
 import json
 import os
-import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-#: The usual split pattern of byte-level BPE, with white space spelled out for Java.
-WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+"
+#: The usual split pattern of byte-level BPE, with white space spelled out for Java and the commonest words first.
+WORD_PATTERN = (r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^" + SPACE + r"\p{L}\p{N}]+"
                 r"|[" + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
+#: The character that stands for a space in the pieces of a byte-level BPE.
+SPACE_PIECE = "\u0120"
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -35,9 +37,10 @@ def split_words(text, tokenizer_json: str):
     A text that holds a special token's string, or a character that this JVM's Unicode tables
     don't know, stays one word: the tokenizer then splits it by its own rules.
     """
-    special = [re.sub(r"(\W)", r"\\\1", t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]]
     text = F.coalesce(text, F.lit(""))
-    odd = text.rlike("|".join([r"\p{Cn}", *special]))
+    odd = text.rlike(r"\p{Cn}")
+    for token in json.loads(tokenizer_json)["added_tokens"]:
+        odd = odd | text.contains(token["content"])
     return F.when(odd, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)))
 
 
@@ -55,10 +58,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Letters and digits alone can't be split further, unless a special token consists of them.
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merge = None if any(t.strip().isalnum() for t in special) else self.tokenizer.model.tokenize
         self.known, self.remembered, self.seen = known or {}, remembered, {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        """The ids of each word; a plain ASCII word goes straight to the merges, others through the whole tokenizer."""
+        ids, rest = [], []
+        for i, word in enumerate(words):
+            bare = word[1:] if word[:1] == " " else word
+            if self.merge and bare.isascii() and (bare.isalpha() or bare.isdigit()):
+                ids.append([t.id for t in self.merge(SPACE_PIECE + bare if bare is not word else word)])
+            else:
+                ids.append(None)
+                rest.append(i)
+        found = self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)
+        for i, encoded in zip(rest, found):
+            ids[i] = encoded.ids
+        return [struct.pack(f"<{len(own)}i", *own) for own in ids]
 
     def encode(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """``(offsets, ids)``: the ids of row i are ``ids[offsets[i]:offsets[i + 1]]``."""

@@ -26,7 +26,7 @@ from crmlake.llm.common import file_system
 DIRECTORY_MAGIC, SEEK_TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 #: Words whose ids a Python worker keeps, and bytes of text that it encodes at once.
-REMEMBERED_WORDS, BLOCK_BYTES = 500_000, 24_000_000
+REMEMBERED_WORDS, BLOCK_BYTES = 300_000, 12_000_000
 FILES = "file string, n_docs long, n_tokens long, first_doc long, last_doc long"
 
 
