@@ -86,8 +86,8 @@ def refresh_contact_documents(documents: DataFrame, judged: DataFrame) -> DataFr
     ``documents`` has ``email`` (the store's key) and ``document`` (a JSON object).
     A document whose key has a winning log gets ``custom_fields.cf_907`` and
     ``cf_923`` (``yyyy-MM-dd``), the section being created when missing; its other
-    keys and values are kept as they were.  Documents are never created.  Output:
-    ``email, document, refreshed``.
+    keys and values are kept as they were.  Documents are never created.  Output: the
+    columns of ``documents`` and ``refreshed``.
     """
     winners = latest_verdicts(judged).select(
         F.col("email").alias("_key"), "verdict", F.date_format("log_date", "yyyy-MM-dd").alias("_date"))
@@ -105,8 +105,5 @@ def refresh_contact_documents(documents: DataFrame, judged: DataFrame) -> DataFr
     rebuilt = F.map_concat(F.map_filter(top, lambda k, v: k != "custom_fields"),
                            F.create_map(F.lit("custom_fields"), F.to_variant_object(new_custom)))
     hit = F.col("_key").isNotNull() & top.isNotNull()
-    return joined.select(
-        "email",
-        F.when(hit, F.to_json(rebuilt)).otherwise(F.col("document")).alias("document"),
-        hit.alias("refreshed"),
-    )
+    document = F.when(hit, F.to_json(rebuilt)).otherwise(F.col("document")).alias("document")
+    return joined.select(*[document if c == "document" else F.col(c) for c in documents.columns], hit.alias("refreshed"))

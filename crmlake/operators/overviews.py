@@ -1,4 +1,4 @@
-"""Overviews of live accounts and contacts: engagement, and enrichment steps done and open."""
+"""Overviews: engagement of accounts, reach of campaigns, and enrichment steps done and open."""
 
 from __future__ import annotations
 
@@ -45,6 +45,29 @@ def account_engagement(interactions: DataFrame, crmentity: DataFrame, accounts:
                         "last_interaction")
 
 
+def campaign_performance(stored: DataFrame, added: DataFrame, crmentity: DataFrame, contactdetails: DataFrame,
+                         contactscf: DataFrame) -> DataFrame:
+    """Per campaign: clicks, clickers, and how many of them are live contacts and customers.
+
+    ``stored`` and ``added`` are click tables that share no row.  Clickers are distinct addresses
+    as typed; one is known if it equals a live contact's lower-cased address.  Clicks are reduced
+    to one row per campaign and address first, so neither a busy campaign nor a busy address is
+    gathered in one task.  Clicks without a campaign form one group.
+    """
+    columns = ["campaign_id", "email", "timestamp"]
+    clicks = stored.select(*columns, F.lit(0).alias("new")).union(added.select(*columns, F.lit(1)))
+    clickers = clicks.groupBy("campaign_id", "email").agg(
+        F.count("*").alias("clicks"), F.sum("new").alias("new"), F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"))
+    people = (contactdetails.where("email is not null").join(live_ids(crmentity), F.col("contactid") == F.col("crmid"), "left_semi")
+              .join(contactscf.select("contactid", "cf_927"), "contactid", "left")
+              .groupBy(F.lower("email").alias("email")).agg(F.count_if(F.col("cf_927") == "1").alias("buying")))
+    return clickers.join(people, "email", "left").groupBy("campaign_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("new").alias("new_clicks"), F.count("email").alias("clickers"),
+        F.count("buying").alias("known_clickers"), F.count_if(F.col("buying") > 0).alias("customers"),
+        F.min("first").alias("first_click"), F.max("last").alias("last_click"))
+
+
 def enrichment_status(crmentity: DataFrame, accounts: DataFrame, accountscf: DataFrame, contactdetails: DataFrame,
                       contactscf: DataFrame, phone_enrichment_logs: DataFrame, freetagged_objects: DataFrame) -> DataFrame:
     """Which enrichment steps are done for each live account and contact, and how many are open."""

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmlake.functions.expressions import date_lit, ts_lit, unicode_strip
 from crmlake.operators.cleaning import (
@@ -115,13 +116,25 @@ def as_table(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
+def typed(value: Column, kind: T.DataType) -> Column:
+    """Text as a column's type, null where it doesn't fit; dates must be written yyyy-MM-dd."""
+    cast = value.try_cast(kind)
+    return F.when(value.rlike(r"^\d{4}-\d{2}-\d{2}\z"), cast) if isinstance(kind, T.DateType) else cast
+
+
+def _fits(value: Column, field: T.StructField, table: str) -> Column:
+    """Whether a patch may store ``value`` in a column of ``table``."""
+    fits = typed(value, field.dataType).isNotNull()
+    return fits if field.name in REQUIRED[table] else fits | value.isNull()
+
+
 def _section_values(section: Column, table: str, skip: tuple[str, ...] = ()) -> list[Column]:
     """Every declared column of ``table`` (but the key) taken from a section, cast leniently."""
     out = []
     for f in SCHEMAS[table].fields[1:]:
         if f.name in skip:
             continue
-        out.append(section[f.name].try_cast(f.dataType).alias(f.name))
+        out.append(typed(section[f.name], f.dataType).alias(f.name))
     return out
 
 
@@ -162,13 +175,13 @@ def account_insert_rows(items: DataFrame) -> DataFrame:
                         *[_blank_to_null(section[f.name]).alias(f.name) for f in SCHEMAS[table].fields[1:]])
 
     # Custom fields: numbers leniently, blank text to null, then the column defaults.
-    def cf(name: str, kind: str) -> Column:
+    def cf(name: str, kind: str | T.DataType) -> Column:
         v = custom[name]
         blank = v.isNull() | (unicode_strip(v) == "")
         if kind == "string":
             value = F.when(~blank, v)
             return (F.coalesce(value, F.lit("")) if name in ACCOUNT_CF_TEXT_DEFAULT_BLANK else value).alias(name)
-        return F.when(~blank, v).try_cast(kind).alias(name)
+        return typed(F.when(~blank, v), kind).alias(name)
 
     cf_fields = []
     for f in SCHEMAS["accountscf"].fields[1:]:
@@ -180,7 +193,7 @@ def account_insert_rows(items: DataFrame) -> DataFrame:
             cf_fields.append(F.coalesce(F.when(unicode_strip(custom["cf_933"]) != "", custom["cf_933"]),
                                         F.lit("0")).alias("cf_933"))
         else:
-            cf_fields.append(cf(f.name, "string" if kind == "string" else kind))
+            cf_fields.append(cf(f.name, "string" if kind == "string" else f.dataType))
     return items.select(
         "seq", "new_id", "doc",
         account.alias("account"),
@@ -386,8 +399,16 @@ def apply_changes(table: DataFrame, table_name: str, key: str, changes: DataFram
             continue
         sent = F.coalesce(F.map_contains_key(F.col("_m"), f.name), F.lit(False))
         value = F.col("_m")[f.name]
-        fits = value.try_cast(f.dataType).isNotNull()
-        if f.name not in REQUIRED[table_name]:
-            fits = fits | value.isNull()
-        out.append(F.when(sent & fits, value.try_cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
+        out.append(F.when(sent & _fits(value, f, table_name), typed(value, f.dataType)).otherwise(F.col(f.name)).alias(f.name))
     return joined.select(*out)
+
+
+def unstored_values(changes: DataFrame, targets: dict[str, tuple[str, str]]) -> DataFrame:
+    """The changes that :func:`apply_changes` leaves out: no such column, or a value that doesn't fit it."""
+    stored = F.lit(False)
+    for section, (table, _) in targets.items():
+        own = F.lit(False)
+        for f in SCHEMAS[table].fields:
+            own = own | ((F.col("field") == f.name) & _fits(F.col("value"), f, table))
+        stored = stored | ((F.col("section") == section) & own)
+    return changes.where(~F.coalesce(stored, F.lit(False)))

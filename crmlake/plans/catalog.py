@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crmlake.plans import changes, dashboards, entities, feeds, reports, storage, streams
+from crmlake.plans import changes, dashboards, entities, feeds, reports, storage, streams, updates
 
 JOBS = {
     "executive_summary": reports.executive_summary_job,
@@ -66,6 +66,10 @@ JOBS = {
     "apply_customer_status": changes.apply_customer_status_job,
     "ingest_form_submissions": changes.ingest_form_submissions_job,
     "ingest_click_events": changes.ingest_click_events_job,
+    "update_crm_tables": updates.update_crm_tables_job,
+    "campaign_performance": changes.campaign_performance_job,
+    "users_by_name": entities.users_by_name_job,
+    "refresh_contact_documents": changes.refresh_contact_documents_job,
     "stream_click_events": streams.stream_click_events_job,
     "stream_form_submissions": streams.stream_form_submissions_job,
     "stream_email_status": streams.stream_email_status_job,

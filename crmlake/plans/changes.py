@@ -24,6 +24,7 @@ from crmlake.operators import cleaning as C
 from crmlake.operators import customer_status as CS
 from crmlake.operators import email_status as E
 from crmlake.operators import ingest as ING
+from crmlake.operators import overviews as O
 from crmlake.operators import records as R
 from crmlake.sources import feed as fd
 from crmlake.sources.store import read_run_table, write_run
@@ -92,12 +93,18 @@ INSERT_TABLES = {
     "contact_insert": ("crmentity", "contactdetails", "contactsubdetails", "contactaddress", "contactscf"),
 }
 
+INSERT_STEPS = {
+    "account_insert": (R.account_insert_rows, R.account_insert_tables, R.account_insert_report),
+    "contact_insert": (R.contact_insert_rows, R.contact_insert_tables, R.contact_insert_report),
+}
 
-def _insert_run(spark: SparkSession, tables_dir: str, kind: str, rows_of, tables_of, report_of) -> DataFrame:
-    """Validate, number and split insert messages of one kind; returns the report read back."""
-    t = CrmTables(spark, tables_dir)
+
+def _insert_run(t: CrmTables, feed_dir: str, kind: str, step_of: str = "") -> str:
+    """Validate, number and split insert messages of one kind; returns the run folder."""
+    spark = t.spark
+    rows_of, tables_of, report_of = INSERT_STEPS[kind]
     counter = R.issued_id_counter(t.crmentity)
-    judged = C.judge_entity_items(_feed(spark, tables_dir, (kind,)))
+    judged = C.judge_entity_items(_feed(spark, feed_dir, (kind,)))
     numbered = R.number_by_seq(judged.where("accepted").select("seq", "doc"), counter)
     staged = _reader(spark, "_staged")
     as_of = settings.as_of(spark)
@@ -109,30 +116,33 @@ def _insert_run(spark: SparkSession, tables_dir: str, kind: str, rows_of, tables
     plan["counter"] = lambda r: advanced_counter(read_run_table(spark, r, "crmentity"), "crmid", counter)
     plan["quarantine"] = judged.where(~F.col("accepted")).select(
         "seq", "entity", "feed", "received_at", "channel", "body", "reject_reason")
-    run = write_run(spark, kind, plan)
-    return read_run_table(spark, run, "report")
+    return write_run(spark, step_of + kind, plan)
 
 
 def insert_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new account messages: header, account and custom rows, address rows when sent."""
-    return _insert_run(spark, tables_dir, "account_insert", R.account_insert_rows, R.account_insert_tables,
-                       R.account_insert_report)
+    run = _insert_run(CrmTables(spark, tables_dir), tables_dir, "account_insert")
+    return read_run_table(spark, run, "report")
 
 
 def insert_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new contact messages into all five contact tables."""
-    return _insert_run(spark, tables_dir, "contact_insert", R.contact_insert_rows, R.contact_insert_tables,
-                       R.contact_insert_report)
+    run = _insert_run(CrmTables(spark, tables_dir), tables_dir, "contact_insert")
+    return read_run_table(spark, run, "report")
 
 
 # Patches -----------------------------------------------------------------------------
 
-def _patch_run(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    t = CrmTables(spark, tables_dir)
+PATCH_TABLES = {"account": R.ACCOUNT_PATCH_TABLES, "contact": R.CONTACT_PATCH_TABLES}
+
+
+def _patch_run(t: CrmTables, feed_dir: str, entity: str, step_of: str = "") -> str:
+    """Apply the patches of one kind of entity; returns the run folder."""
+    spark = t.spark
     kind = f"{entity}_patch"
-    targets = R.ACCOUNT_PATCH_TABLES if entity == "account" else R.CONTACT_PATCH_TABLES
+    targets = PATCH_TABLES[entity]
     tables = {table: t[table] for table, _ in targets.values()}
-    items = fd.feed_items(_feed(spark, tables_dir, (kind,)), kind)
+    items = fd.feed_items(_feed(spark, feed_dir, (kind,)), kind)
     changes, not_found = R.patch_changes(items, tables, entity=entity, as_of=settings.as_of(spark))
     staged = _reader(spark, "changes")
     # The sections that received changes: at most one row per section reaches the driver.
@@ -142,19 +152,24 @@ def _patch_run(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
         plan[table] = (lambda s, tb, k: lambda r: R.apply_changes(tables[tb], tb, k, staged(r), s)
                        if s in touched(r) else None)(section, table, key)
     plan["not_found"] = not_found
-    run = write_run(spark, kind, plan)
+    plan["not_stored"] = lambda r: R.unstored_values(staged(r), targets)
+    return write_run(spark, step_of + kind, plan)
+
+
+def _patch_report(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    run = _patch_run(CrmTables(spark, tables_dir), tables_dir, entity)
     id_col = "accountid" if entity == "account" else "contactid"
     return read_run_table(spark, run, "changes").select(F.col("id").alias(id_col), "section", "field", "value")
 
 
 def patch_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial account updates across the five account tables; unknown ids reported."""
-    return _patch_run(spark, tables_dir, "account")
+    return _patch_report(spark, tables_dir, "account")
 
 
 def patch_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial contact updates across header, details and custom fields; unknown ids reported."""
-    return _patch_run(spark, tables_dir, "contact")
+    return _patch_report(spark, tables_dir, "contact")
 
 
 # Email verdicts ----------------------------------------------------------------------
@@ -164,17 +179,20 @@ def _judged_delivery_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.judge_delivery_logs(items, as_of=settings.as_of(spark))
 
 
-def apply_email_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contacts whose email verdict the delivery logs set; a new ``contactscf`` and the audit are written."""
-    t = CrmTables(spark, tables_dir)
+def _email_status_run(t: CrmTables, feed_dir: str, step_of: str = "") -> str:
+    spark = t.spark
     judged = _reader(spark, "_staged")
-    run = write_run(spark, "email_status", {
-        "_staged": _judged_delivery_logs(spark, tables_dir),
+    return write_run(spark, step_of + "email_status", {
+        "_staged": _judged_delivery_logs(spark, feed_dir),
         "updates": lambda r: E.apply_email_status(judged(r), t.contactdetails, t.contactscf),
         "contactscf": lambda r: E.updated_custom_fields(t.contactscf, read_run_table(spark, r, "updates")),
         "audit": lambda r: E.email_status_audit(judged(r), t.contactdetails, t.contactscf),
     })
-    return read_run_table(spark, run, "updates")
+
+
+def apply_email_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts whose email verdict the delivery logs set; a new ``contactscf`` and the audit are written."""
+    return read_run_table(spark, _email_status_run(CrmTables(spark, tables_dir), tables_dir), "updates")
 
 
 def email_status_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +203,14 @@ def email_status_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_run_table(spark, run, "audit")
 
 
+def refresh_contact_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored contact documents with each address's latest verdict and its date."""
+    documents = CrmTables(spark, tables_dir).contact_documents
+    refreshed = E.refresh_contact_documents(documents, _judged_delivery_logs(spark, tables_dir))
+    run = write_run(spark, "contact_documents", {"contact_documents": refreshed})
+    return read_run_table(spark, run, "contact_documents")
+
+
 # Customer status ---------------------------------------------------------------------
 
 def _status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,15 +237,15 @@ CREATED_TABLES = {
 
 
 def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...],
-               statuses: tuple[str, ...], kind: str) -> str:
+               statuses: tuple[str, ...], kind: str, tables: CrmTables | None = None) -> str:
     """Apply customer-status messages of the given kinds and statuses; returns the run folder.
 
     The run holds ``changes`` (one row per changed or created entity), new versions of
     the custom-field tables, the unmatched and rejected messages and, when
     activations are applied, the rows of created entities (``new_<table>``) and the
-    advanced counter.
+    advanced counter.  ``tables`` stands in for those of ``tables_dir``, which then gives the feed only.
     """
-    t = CrmTables(spark, tables_dir)
+    t = tables or CrmTables(spark, tables_dir)
     as_of = settings.as_of(spark)
     counter = R.issued_id_counter(t.crmentity)
     messages = _status_messages(spark, tables_dir)
@@ -311,9 +337,9 @@ def with_dates(changes: DataFrame, t: CrmTables, as_of) -> DataFrame:
 
 # Ingest ------------------------------------------------------------------------------
 
-def issued_interaction_counter(interactions: DataFrame) -> int:
-    """The highest interaction id, 0 for an empty table."""
-    top = interactions.agg(F.max("id").alias("m")).first()["m"]
+def highest_id(table: DataFrame) -> int:
+    """The highest ``id``, 0 for an empty table."""
+    top = table.agg(F.max("id").alias("m")).first()["m"]
     return int(top or 0)
 
 
@@ -322,7 +348,7 @@ def ingest_form_submissions_job(spark: SparkSession, tables_dir: str) -> DataFra
     t = CrmTables(spark, tables_dir)
     items = fd.feed_items(_feed(spark, tables_dir, ("web_form",)), "web_form")
     judged = ING.judge_form_submissions(items, as_of=settings.as_of(spark))
-    counter = issued_interaction_counter(t.interactions)
+    counter = highest_id(t.interactions)
     run = write_run(spark, "form_submissions", {
         "interactions": ING.form_interactions(judged, counter),
         "rejected": judged.where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason"),
@@ -342,3 +368,18 @@ def ingest_click_events_job(spark: SparkSession, tables_dir: str, existing: Data
                                                                           .alias("reject_reason")),
     })
     return read_run_table(spark, run, "email_clicks")
+
+
+def campaign_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the feed's new clicks to the click table and report every campaign's reach.
+
+    The run holds the rows to append under their new ids, and the report over both.
+    """
+    t = CrmTables(spark, tables_dir)
+    clicks = ingest_click_events_job(spark, tables_dir, t.email_clicks)
+    added = _reader(spark, "email_clicks")
+    run = write_run(spark, "campaign_performance", {
+        "email_clicks": ING.numbered_clicks(clicks, highest_id(t.email_clicks)),
+        "report": lambda r: O.campaign_performance(t.email_clicks, added(r), t.crmentity, t.contactdetails, t.contactscf),
+    })
+    return read_run_table(spark, run, "report")

@@ -10,6 +10,12 @@ from crmlake.operators import overviews as O
 from crmlake.sources.tables import CrmTables
 
 
+def users_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user name with its live staff user, nulls where none is live."""
+    users = CrmTables(spark, tables_dir).users
+    return L.users_by_name(L.distinct_keys(F.col("user_name"), "user_name", users), users)
+
+
 def accounts_by_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CrmTables(spark, tables_dir)
     return L.accounts_by_id(t.crmentity.select("crmid"), t.crmentity, t.accounts, t.accountbillads,

@@ -85,10 +85,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "phone_enrichment_logs": _struct("Platform string, Datetime ts, Phone string, crmid bigint"),
     "inbound_feed": _struct("seq bigint, feed string, received_at ts, channel string, body string"),
+    "contact_documents": _struct("document_id bigint, email string, document string"),
     "email_clicks": _struct(
-        "seq bigint, event_type string, campaign_id string, email string, link string, timestamp ts,"
-        " processed int, campaign_name string, platform string, salesforce_id string,"
-        " lead_owner_id string"
+        "id bigint, event_type string, campaign_id string, email string, link string, timestamp ts,"
+        " processed int, campaignName string, platform string, salesforceID string, lead_owner_id string"
     ),
 }
 
@@ -115,7 +115,8 @@ KEYS: dict[str, str | None] = {
     "freetagged_objects": None,
     "phone_enrichment_logs": None,
     "inbound_feed": "seq",
-    "email_clicks": "seq",
+    "contact_documents": "document_id",
+    "email_clicks": "id",
 }
 
 # Columns declared NOT NULL.
@@ -136,7 +137,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "freetagged_objects": (),
     "phone_enrichment_logs": (),
     "inbound_feed": ("seq", "feed", "received_at", "channel", "body"),
-    "email_clicks": ("seq",),
+    "contact_documents": ("document_id",),
+    "email_clicks": ("id",),
 }
 
 # Declared varchar lengths of the columns an insert writes (the CRM's DDL).

@@ -65,6 +65,12 @@ class CrmTables:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
 
+    def replaced(self, tables: dict[str, DataFrame]) -> CrmTables:
+        """The same tables with some of them replaced, as a job that changed them leaves them."""
+        other = CrmTables(self.spark, self.tables_dir)
+        other._cache = {**self._cache, **tables}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
