@@ -118,6 +118,18 @@ def key_summaries(messages: DataFrame) -> DataFrame:
     )
 
 
+def matched_entities(messages: DataFrame, live: DataFrame) -> DataFrame:
+    """The ``live`` entities that usable messages name."""
+    named = messages.where(F.col("reject_reason").isNull()).select("data_type", "match_key").distinct()
+    return live.join(named, ["data_type", "match_key"], "left_semi")
+
+
+def key_targets(messages: DataFrame, matched: DataFrame) -> DataFrame:
+    """:func:`key_summaries` with each key's lowest-id match as ``t``, null without one."""
+    lowest = matched.groupBy("data_type", "match_key").agg(F.min(F.struct("crmid", "name1", "name2")).alias("t"))
+    return key_summaries(messages).join(lowest, ["data_type", "match_key"], "left")
+
+
 def status_changes(messages: DataFrame, live: DataFrame, counter: int, *, create: bool = True) -> DataFrame:
     """The entities a status feed changes, one row each, and the entities it creates.
 
@@ -136,12 +148,12 @@ def status_changes(messages: DataFrame, live: DataFrame, counter: int, *, create
     ``counter`` in the order of the creating message's ``seq``.  With ``create``
     false (a feed known to hold no activations) the creation step is left out.
     """
-    keys = key_summaries(messages)
-    matched = live.join(keys.select("data_type", "match_key"), ["data_type", "match_key"], "left_semi")
-    lowest = matched.groupBy("data_type", "match_key").agg(
-        F.min(F.struct("crmid", "name1", "name2")).alias("t"))
-    per_key = keys.join(lowest, ["data_type", "match_key"], "left")
+    matched = matched_entities(messages, live)
+    return target_changes(key_targets(messages, matched), matched, counter, create=create)
+
 
+def target_changes(per_key: DataFrame, matched: DataFrame, counter: int, *, create: bool = True) -> DataFrame:
+    """:func:`status_changes` from its two intermediate tables, which are read several times."""
     # Existing targets: every message of the key took effect on them.
     existing = per_key.where(F.col("t").isNotNull()).select(
         "data_type", "match_key", F.col("t.crmid").alias("crmid"), F.lit(False).alias("created"),

@@ -43,6 +43,31 @@ def _day(c: str = "occurred_at") -> Column:
     return F.to_date(F.col(c))
 
 
+def counted(interactions: DataFrame) -> DataFrame:
+    """``interactions`` with ``events`` and ``last_at``: how many events a row stands for, and the last one's time."""
+    if "events" in interactions.columns:
+        return interactions
+    return interactions.withColumns({"events": F.lit(1).cast("long"), "last_at": F.col("occurred_at")})
+
+
+def hourly_events(interactions: DataFrame) -> DataFrame:
+    """Events that share a type, email, status, post and hour as one row, which every report takes as its log.
+
+    ``occurred_at`` is the first event's time.  All reports cut at midnight and look no closer than the hour.
+    """
+    at = F.col("occurred_at")
+    return (counted(interactions)
+            .groupBy("interaction_type_id", "email", "status", "post_url", _day().alias("_day"), F.hour(at).alias("_hour"))
+            .agg(F.min(at).alias("occurred_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events"))
+            .drop("_day", "_hour"))
+
+
+def _events(condition: Column | None = None) -> Column:
+    """The number of events, or of those that meet ``condition``."""
+    n = F.col("events") if condition is None else F.when(condition, F.col("events"))
+    return F.coalesce(F.sum(n), F.lit(0))
+
+
 def _span_days(first: Column, last: Column) -> Column:
     """Calendar days between the dates of two timestamps."""
     return F.datediff(F.to_date(last), F.to_date(first)).cast("int")
@@ -67,7 +92,7 @@ def typed_interactions(interactions: DataFrame, interaction_types: DataFrame) ->
         F.col("name").alias("type_name"),
         F.col("description").alias("type_description"),
     )
-    return interactions.join(small_side(types), "interaction_type_id", "inner")
+    return counted(interactions).join(small_side(types), "interaction_type_id", "inner")
 
 
 def per_user(interactions: DataFrame) -> DataFrame:
@@ -76,13 +101,13 @@ def per_user(interactions: DataFrame) -> DataFrame:
     Shared by segmentation, retention, velocity and inactivity reports.
     """
     return (
-        interactions.where(F.col("email").isNotNull())
+        counted(interactions).where(F.col("email").isNotNull())
         .groupBy("email")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            _events().alias("n"),
             F.count_distinct(_day()).alias("days"),
             F.min("occurred_at").alias("first_at"),
-            F.max("occurred_at").alias("last_at"),
+            F.max("last_at").alias("last_at"),
             F.size(F.collect_set("interaction_type_id")).cast("long").alias("types_used"),
         )
     )
@@ -90,13 +115,13 @@ def per_user(interactions: DataFrame) -> DataFrame:
 
 def executive_summary(interactions: DataFrame) -> DataFrame:
     """One row: volumes, distinct users/types/posts, first and last event, span and averages."""
-    agg = interactions.agg(
-        F.count(F.lit(1)).alias("total_interactions"),
+    agg = counted(interactions).agg(
+        _events().alias("total_interactions"),
         F.count_distinct("email").alias("total_unique_users"),
         F.count_distinct("interaction_type_id").alias("total_interaction_types"),
         F.count_distinct("post_url").alias("total_unique_posts"),
         F.min("occurred_at").alias("first_interaction_date"),
-        F.max("occurred_at").alias("last_interaction_date"),
+        F.max("last_at").alias("last_interaction_date"),
     )
     span = _span_days(F.col("first_interaction_date"), F.col("last_interaction_date"))
     return agg.select(
@@ -118,10 +143,10 @@ def interaction_type_breakdown(interactions: DataFrame, interaction_types: DataF
         typed_interactions(interactions, interaction_types)
         .groupBy("interaction_type_id", "type_name", "type_description")
         .agg(
-            F.count(F.lit(1)).alias("total_count"),
+            _events().alias("total_count"),
             F.count_distinct("email").alias("unique_users"),
             F.min("occurred_at").alias("first_occurrence"),
-            F.max("occurred_at").alias("last_occurrence"),
+            F.max("last_at").alias("last_occurrence"),
             F.count_distinct(_day()).alias("active_days"),
         )
     )
@@ -156,11 +181,11 @@ def weekly_trends_dashboard(
     return (
         recent.groupBy("type_name", "status")
         .agg(
-            F.count_if(ts >= cut[1]).alias("current_week"),
-            F.count_if((ts >= cut[2]) & (ts < cut[1])).alias("previous_week"),
-            F.count_if((ts >= cut[3]) & (ts < cut[2])).alias("two_weeks_ago"),
-            F.count_if((ts >= cut[4]) & (ts < cut[3])).alias("three_weeks_ago"),
-            F.count(F.lit(1)).alias("total_4_weeks"),
+            _events(ts >= cut[1]).alias("current_week"),
+            _events((ts >= cut[2]) & (ts < cut[1])).alias("previous_week"),
+            _events((ts >= cut[3]) & (ts < cut[2])).alias("two_weeks_ago"),
+            _events((ts >= cut[4]) & (ts < cut[3])).alias("three_weeks_ago"),
+            _events().alias("total_4_weeks"),
         )
         .select(
             F.col("type_name").alias("interaction_type"),
@@ -176,10 +201,10 @@ def daily_trends_30d(interactions: DataFrame, *, as_of: dt.datetime) -> DataFram
     """Per calendar date since midnight of ``as_of`` minus 30 days: volume, users, types, posts."""
     since = ts_lit(midnight(as_of) - dt.timedelta(days=30))
     return (
-        interactions.where(F.col("occurred_at") >= since)
+        counted(interactions).where(F.col("occurred_at") >= since)
         .groupBy(_day().alias("activity_date"))
         .agg(
-            F.count(F.lit(1)).alias("total_interactions"),
+            _events().alias("total_interactions"),
             F.count_distinct("email").alias("unique_users"),
             F.count_distinct("interaction_type_id").alias("interaction_types_used"),
             F.count_distinct("post_url").alias("unique_posts_engaged"),
@@ -196,8 +221,8 @@ def daily_trends_30d(interactions: DataFrame, *, as_of: dt.datetime) -> DataFram
 
 def hourly_patterns(interactions: DataFrame) -> DataFrame:
     """Per hour of day: volume, users and the hour's share of all events."""
-    per_hour = interactions.groupBy(F.hour("occurred_at").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("total_interactions"),
+    per_hour = counted(interactions).groupBy(F.hour("occurred_at").alias("hour_of_day")).agg(
+        _events().alias("total_interactions"),
         F.count_distinct("email").alias("unique_users"),
     )
     total = F.sum("total_interactions").over(Window.partitionBy())
@@ -212,15 +237,15 @@ def hourly_patterns(interactions: DataFrame) -> DataFrame:
 def day_of_week_analysis(interactions: DataFrame) -> DataFrame:
     """Per weekday (Sunday = 1): volume, users, mean hour of day and types used."""
     return (
-        interactions.groupBy(
+        counted(interactions).groupBy(
             F.date_format("occurred_at", "EEEE").alias("day_name"),
             F.dayofweek("occurred_at").alias("day_number"),
         )
         .agg(
-            F.count(F.lit(1)).alias("total_interactions"),
+            _events().alias("total_interactions"),
             F.count_distinct("email").alias("unique_users"),
-            F.sum(F.hour("occurred_at")).alias("hour_sum"),
-            F.count("occurred_at").alias("hour_n"),
+            F.sum(F.hour("occurred_at") * F.col("events")).alias("hour_sum"),
+            _events(F.col("occurred_at").isNotNull()).alias("hour_n"),
             F.count_distinct("interaction_type_id").alias("interaction_types_used"),
         )
         .select(
@@ -276,11 +301,11 @@ def top_users(interactions: DataFrame, interaction_types: DataFrame, limit: int
         .where(F.col("email").isNotNull())
         .groupBy("email")
         .agg(
-            F.count(F.lit(1)).alias("total_interactions"),
+            _events().alias("total_interactions"),
             F.size(F.collect_set("interaction_type_id")).cast("long").alias("interaction_types_used"),
             F.count_distinct(_day()).alias("days_active"),
             F.min("occurred_at").alias("first_interaction"),
-            F.max("occurred_at").alias("last_interaction"),
+            F.max("last_at").alias("last_interaction"),
             _distinct_sorted_text(F.col("type_name")).alias("interaction_types"),
         )
     )
@@ -298,7 +323,7 @@ def status_distribution(interactions: DataFrame, interaction_types: DataFrame) -
     groups = (
         typed_interactions(interactions, interaction_types)
         .groupBy("type_name", "status")
-        .agg(F.count(F.lit(1)).alias("count"), F.count_distinct("email").alias("unique_users"))
+        .agg(_events().alias("count"), F.count_distinct("email").alias("unique_users"))
     )
     # Window over aggregated rows only (one per type and status).
     type_total = F.sum("count").over(Window.partitionBy("type_name"))
@@ -318,12 +343,12 @@ def post_performance(interactions: DataFrame, interaction_types: DataFrame, limi
         .where(F.col("post_url").isNotNull())
         .groupBy("post_url")
         .agg(
-            F.count(F.lit(1)).alias("total_interactions"),
+            _events().alias("total_interactions"),
             F.count_distinct("email").alias("unique_engagers"),
             F.size(F.collect_set("interaction_type_id")).cast("long").alias("interaction_types"),
             F.count_distinct("status").alias("unique_statuses"),
             F.min("occurred_at").alias("first_interaction"),
-            F.max("occurred_at").alias("last_interaction"),
+            F.max("last_at").alias("last_interaction"),
             _distinct_sorted_text(F.col("type_name")).alias("interaction_types_list"),
         )
     )
@@ -339,13 +364,13 @@ def post_performance(interactions: DataFrame, interaction_types: DataFrame, limi
 def monthly_trends(interactions: DataFrame) -> DataFrame:
     """Per calendar month: volume, active users, types, posts, events per user, active days."""
     return (
-        interactions.groupBy(
+        counted(interactions).groupBy(
             F.year("occurred_at").alias("year"),
             F.month("occurred_at").alias("month"),
             F.date_format("occurred_at", "yyyy-MM").alias("year_month"),
         )
         .agg(
-            F.count(F.lit(1)).alias("total_interactions"),
+            _events().alias("total_interactions"),
             F.count_distinct("email").alias("monthly_active_users"),
             F.count_distinct("interaction_type_id").alias("interaction_types_used"),
             F.count_distinct("post_url").alias("unique_posts"),
@@ -394,7 +419,7 @@ def recent_activity_7d(
         .where(F.col("occurred_at") >= since)
         .groupBy(_day().alias("activity_date"), F.col("type_name").alias("interaction_type"))
         .agg(
-            F.count(F.lit(1)).alias("interactions"),
+            _events().alias("interactions"),
             F.count_distinct("email").alias("unique_users"),
             _distinct_sorted_text(F.col("status")).alias("statuses_used"),
         )

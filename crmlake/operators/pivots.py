@@ -1,7 +1,6 @@
 """Weekly pivots, returned in long form ``(group, week, n)``.
 
-Counting happens on executors into one row per (group, week); only week labels,
-bounded by the date range, ever reach the driver.  A wide table is one ``pivot``
+Counting happens on executors into one row per (group, week).  A wide table is one ``pivot``
 away (see :func:`to_wide`).
 
 Two week conventions appear:
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlake.functions.expressions import (
@@ -29,6 +28,7 @@ from crmlake.functions.expressions import (
     monday_on_or_before,
     sunday_shifted_week_start,
     ts_lit,
+    week_label,
 )
 from crmlake.operators.interactions import typed_interactions
 from crmlake.operators.scorecards import (
@@ -56,21 +56,22 @@ def _week_start(at: Column, iso_weeks: bool) -> Column:
     return iso_week_start(at) if iso_weeks else sunday_shifted_week_start(at)
 
 
-def sparse_grid(cells: DataFrame, group_col: str, week_col: str = "week") -> DataFrame:
-    """Fill a sparse set of ``(group, week_start, n)`` cells to every group times every week present.
+def sparse_grid(cells: DataFrame, group_col: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Fill sparse ``(group, week_start, n)`` cells to every group times every week that has a cell.
 
-    The week labels present are collected (bounded by the date range), the cells
-    are pivoted with that explicit list, zeros filled, and the result unpivoted.
+    Each group gets all weeks of the date range; weeks without any cell then go.
     """
-    starts = [r[0] for r in cells.select("week_start").distinct().orderBy("week_start").collect()]
-    labels = {s: f"{s.isoformat()} → {(s + dt.timedelta(days=6)).isoformat()}" for s in starts}
-    if not starts:
-        schema = f"`{group_col}` string, `{week_col}` string, n bigint"
-        return cells.sparkSession.createDataFrame([], schema)
-    wide = (cells.groupBy(group_col).pivot("week_start", starts).agg(F.sum("n"))
-            .na.fill(0, subset=[str(s) for s in starts]))
-    renamed = wide.select(group_col, *[F.col(f"`{s}`").cast("long").alias(labels[s]) for s in starts])
-    return renamed.unpivot([group_col], [labels[s] for s in starts], week_col, "n")
+    first = monday_on_or_before(start)
+    # A Sunday may count for the Monday after it.
+    last = max(first, end + dt.timedelta(days=1))
+    weeks = F.sequence(date_lit(first), date_lit(last), F.expr("interval 7 days"))
+    per_group = cells.groupBy(group_col).agg(
+        F.map_from_entries(F.collect_list(F.struct("week_start", "n"))).alias("_cells"))
+    grid = per_group.select(group_col, "_cells", F.explode(weeks).alias("week_start")).select(
+        group_col, "week_start", F.coalesce(F.col("_cells")[F.col("week_start")], F.lit(0)).alias("n"))
+    in_week = F.sum("n").over(Window.partitionBy("week_start"))
+    return grid.withColumn("_in_week", in_week).where("_in_week > 0").select(
+        group_col, week_label(F.col("week_start")).alias("week"), "n")
 
 
 def to_wide(long: DataFrame, group_cols: list[str], week_col: str = "week", value_col: str = "n") -> DataFrame:
@@ -96,7 +97,7 @@ def address_weekly_pivot(
         .orderBy("metric_type", "week_start")
         .limit(limit)
     )
-    return sparse_grid(cells, "metric_type")
+    return sparse_grid(cells, "metric_type", start, end)
 
 
 def address_calendar_pivot(
@@ -133,7 +134,7 @@ def email_verification_weekly_pivot(
     cells = rows.groupBy(
         F.col("cf_907").alias("email_status"), _week_start(F.col("cf_923"), iso_weeks).alias("week_start")
     ).agg(F.count(F.lit(1)).alias("n"))
-    return sparse_grid(cells, "email_status")
+    return sparse_grid(cells, "email_status", start, end)
 
 
 def classification_weekly_pivot(
@@ -160,7 +161,7 @@ def phone_enrichment_weekly_pivot(
         F.coalesce(F.col("Platform"), F.lit("Unknown")).alias("platform"),
         _week_start(F.col("Datetime"), iso_weeks).alias("week_start"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    return sparse_grid(cells, "platform")
+    return sparse_grid(cells, "platform", start, end)
 
 
 def normalized_status(type_id: Column, status: Column) -> Column:

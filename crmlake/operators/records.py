@@ -4,18 +4,17 @@ New entities arrive as insert messages in the inbound feed.  They are validated,
 numbered after the highest issued id and split into rows of the header table and
 the entity's own tables.  Patch messages overwrite only the fields they name.
 
-Numbering never funnels the whole feed through one task: items are bucketed by
-ranges of ``seq``, counted per bucket, and each item's id is the counter plus the
-sizes of all earlier buckets plus its rank inside its bucket.  A bucket holds at
-most ``bucket_width`` items (``seq`` is unique); the width grows with the ``seq``
-range so that there are at most ``MAX_SEQ_BUCKETS`` buckets, which bounds the
-broadcast table of bucket offsets.
+Numbering never funnels the whole feed through one task: items are cut into buckets of
+about equal size by quantiles of ``seq`` and counted per bucket, and each item's id is the
+counter plus the sizes of all earlier buckets plus its rank inside its bucket.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +30,9 @@ from crmlake.operators.cleaning import (
 from crmlake.sources import feed as fd
 from crmlake.sources.schemas import REQUIRED, SCHEMAS
 
-SEQ_BUCKET_WIDTH = 1 << 20
-# At most this many buckets, so the broadcast table of bucket offsets stays small.
-MAX_SEQ_BUCKETS = 1 << 17
+BUCKET_ROWS = 1 << 20
+# At most this many buckets, so their bounds and the broadcast table of offsets stay small.
+MAX_BUCKETS = 1 << 12
 # Header defaults for keys a message leaves out (and for nulls in not-null columns).
 HEADER_DEFAULTS = {"smcreatorid": 1, "smownerid": 1, "modifiedby": 1}
 HEADER_FIXED = {"version": 0, "presence": 1, "deleted": 0}
@@ -54,31 +53,34 @@ def issued_id_counter(crmentity: DataFrame) -> int:
 
 
 def number_by_seq(rows: DataFrame, base: int, *, seq_col: str = "seq", out_col: str = "new_id",
-                  bucket_width: int = SEQ_BUCKET_WIDTH, max_buckets: int = MAX_SEQ_BUCKETS) -> DataFrame:
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Give ``rows`` the consecutive ids ``base + 1, base + 2, ...`` in ascending ``seq`` order.
 
-    The result does not depend on partitioning; no task sees more than one bucket.
-    Only the ``seq`` range (two numbers) reaches the driver.
+    The result does not depend on partitioning.  ``rows`` is evaluated several times, so pass
+    a written table.  Only its row count and the bucket bounds reach the driver.
     """
-    bounds = rows.agg(F.min(seq_col).alias("lo"), F.max(seq_col).alias("hi")).first()
-    if bounds["lo"] is not None:
-        span = int(bounds["hi"]) - int(bounds["lo"]) + 1
-        bucket_width = max(bucket_width, -(-span // max_buckets))
-    bucketed = rows.withColumn("_bucket", F.floor(F.col(seq_col) / F.lit(bucket_width)))
+    order = F.asc_nulls_last(seq_col)
+    n_buckets = min(-(-rows.count() // bucket_rows), MAX_BUCKETS)
+    if n_buckets <= 1:
+        return rows.withColumn(out_col, F.lit(base).cast("long") + F.row_number().over(Window.orderBy(order)))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = sorted(set(rows.approxQuantile(seq_col, shares, 0.25 / n_buckets)))
+    bucketed = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=seq_col, outputCol="_bucket",
+                          handleInvalid="keep").transform(rows)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket, at most max_buckets + 1 rows: safe to order in one task and to broadcast.
+    # One row per bucket, at most MAX_BUCKETS + 1 rows: safe to order in one task and to broadcast.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(seq_col))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
     return (bucketed.join(F.broadcast(offsets), "_bucket")
             .withColumn(out_col, F.lit(base) + F.col("_offset") + rank)
             .drop("_bucket", "_offset"))
 
 
-def assign_entity_ids(verdicts: DataFrame, counter: int, *, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
+def assign_entity_ids(verdicts: DataFrame, counter: int) -> DataFrame:
     """``seq, entity, new_id`` for every accepted item, accounts and contacts numbered together."""
     accepted = verdicts.where("accepted").select("seq", "entity")
-    return number_by_seq(accepted, counter, bucket_width=bucket_width).select("seq", "entity", "new_id")
+    return number_by_seq(accepted, counter).select("seq", "entity", "new_id")
 
 
 # Headers ----------------------------------------------------------------------------
@@ -96,7 +98,8 @@ def build_entity_headers(items: DataFrame, *, as_of: dt.datetime) -> DataFrame:
     for name, default in HEADER_DEFAULTS.items():
         cols.append(F.coalesce(header[name].try_cast("bigint"), F.lit(default).cast("bigint")).alias(name))
     cols += [header["source"].alias("source"), header["description"].alias("description"),
-             header["label"].alias("label")]
+             header["label"].alias("label"), header["status"].alias("status"),
+             typed(header["viewedtime"], T.TimestampNTZType()).alias("viewedtime")]
     for name in ("createdtime", "modifiedtime"):
         cols.append(F.coalesce(header[name].try_cast("timestamp_ntz"), now).alias(name))
     for name, default in HEADER_FIXED.items():

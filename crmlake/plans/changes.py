@@ -9,7 +9,7 @@ of those; a table it leaves alone keeps its input version).
 
 Steps a later step reads twice are written once inside the run (``_staged``) and
 read back, which cuts their lineage; nothing passes through the driver but single
-numbers (the id counter, the range of ``seq`` being numbered) and the names of the
+numbers (the id counter, row counts, bounds of the ``seq`` buckets) and the names of the
 sections a patch run touched.
 """
 
@@ -64,9 +64,9 @@ def assign_entity_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CrmTables(spark, tables_dir)
     counter = R.issued_id_counter(t.crmentity)
     judged = C.judge_entity_items(_feed(spark, tables_dir, ("account_insert", "contact_insert")))
-    ids = R.assign_entity_ids(judged, counter)
     run = write_run(spark, "entity_ids", {
-        "ids": ids,
+        "_judged": judged.select("seq", "entity", "accepted"),
+        "ids": lambda r: R.assign_entity_ids(read_run_table(spark, r, "_judged"), counter),
         "counter": lambda r: advanced_counter(read_run_table(spark, r, "ids"), "new_id", counter),
     })
     return read_run_table(spark, run, "ids")
@@ -77,13 +77,14 @@ def build_entity_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CrmTables(spark, tables_dir)
     counter = R.issued_id_counter(t.crmentity)
     judged = C.judge_entity_items(_feed(spark, tables_dir, ("account_insert", "contact_insert")))
-    numbered = R.number_by_seq(judged.where("accepted").select("seq", "entity", "doc"), counter)
-    headers = R.build_entity_headers(numbered, as_of=settings.as_of(spark))
+    as_of = settings.as_of(spark)
     run = write_run(spark, "entity_headers", {
-        "crmentity": headers,
+        "_accepted": judged.where("accepted").select("seq", "entity", "doc"),
+        "crmentity": lambda r: R.build_entity_headers(
+            R.number_by_seq(read_run_table(spark, r, "_accepted"), counter), as_of=as_of),
         "counter": lambda r: advanced_counter(read_run_table(spark, r, "crmentity"), "crmid", counter),
     })
-    return read_run_table(spark, run, "crmentity")
+    return read_run_table(spark, run, "crmentity").drop("status", "viewedtime")
 
 
 # Inserts -----------------------------------------------------------------------------
@@ -105,16 +106,18 @@ def _insert_run(t: CrmTables, feed_dir: str, kind: str, step_of: str = "") -> st
     rows_of, tables_of, report_of = INSERT_STEPS[kind]
     counter = R.issued_id_counter(t.crmentity)
     judged = C.judge_entity_items(_feed(spark, feed_dir, (kind,)))
-    numbered = R.number_by_seq(judged.where("accepted").select("seq", "doc"), counter)
-    staged = _reader(spark, "_staged")
+    staged, verdicts = _reader(spark, "_staged"), _reader(spark, "_judged")
     as_of = settings.as_of(spark)
     tables = once_per_run(lambda r: tables_of(staged(r), as_of=as_of))
-    plan = {"_staged": rows_of(numbered)}
+    plan = {
+        "_judged": judged.withColumn("body", F.when(~F.col("accepted"), F.col("body"))),
+        "_staged": lambda r: rows_of(R.number_by_seq(verdicts(r).where("accepted").select("seq", "doc"), counter)),
+    }
     for name in INSERT_TABLES[kind]:
         plan[name] = (lambda n: lambda r: tables(r)[n])(name)
     plan["report"] = lambda r: report_of(staged(r))
     plan["counter"] = lambda r: advanced_counter(read_run_table(spark, r, "crmentity"), "crmid", counter)
-    plan["quarantine"] = judged.where(~F.col("accepted")).select(
+    plan["quarantine"] = lambda r: verdicts(r).where(~F.col("accepted")).select(
         "seq", "entity", "feed", "received_at", "channel", "body", "reject_reason")
     return write_run(spark, step_of + kind, plan)
 
@@ -248,11 +251,19 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
     t = tables or CrmTables(spark, tables_dir)
     as_of = settings.as_of(spark)
     counter = R.issued_id_counter(t.crmentity)
-    messages = _status_messages(spark, tables_dir)
-    usable = messages.where(F.col("data_type").isin(*data_types) & F.col("status").isin(*statuses))
     live = _live(t, data_types)
-    changes = _reader(spark, "changes")
-    plan = {"changes": CS.status_changes(usable, live, counter, create=CS.ACTIVE in statuses)}
+    messages, matched, targets, changes = (_reader(spark, n) for n in ("_messages", "_matched", "_targets", "changes"))
+
+    def usable(r: str) -> DataFrame:
+        return messages(r).where(F.col("data_type").isin(*data_types) & F.col("status").isin(*statuses)
+                                 & F.col("reject_reason").isNull())
+
+    plan = {
+        "_messages": _status_messages(spark, tables_dir),
+        "_matched": lambda r: CS.matched_entities(usable(r), live),
+        "_targets": lambda r: CS.key_targets(usable(r), matched(r)),
+        "changes": lambda r: CS.target_changes(targets(r), matched(r), counter, create=CS.ACTIVE in statuses),
+    }
     for data_type in data_types:
         table = CS.CUSTOM[data_type][0]
         plan[table] = (lambda d, tb: lambda r: CS.apply_to_custom_fields(t[tb], changes(r), d, as_of=as_of))(
@@ -264,8 +275,8 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
         for name in created_names:
             plan[f"new_{name}"] = (lambda n: lambda r: created(r)[n])(name)
         plan["counter"] = lambda r: advanced_counter(changes(r).where("created"), "crmid", counter)
-    plan["unmatched"] = CS.unmatched_keys(usable.where(F.col("reject_reason").isNull()), live)
-    plan["rejected"] = messages.where(F.col("reject_reason").isNotNull()).select(
+    plan["unmatched"] = lambda r: CS.unmatched_keys(usable(r), matched(r))
+    plan["rejected"] = lambda r: messages(r).where(F.col("reject_reason").isNotNull()).select(
         "seq", "status", "data_type", "reject_reason")
     return write_run(spark, kind, plan)
 
@@ -349,9 +360,11 @@ def ingest_form_submissions_job(spark: SparkSession, tables_dir: str) -> DataFra
     items = fd.feed_items(_feed(spark, tables_dir, ("web_form",)), "web_form")
     judged = ING.judge_form_submissions(items, as_of=settings.as_of(spark))
     counter = highest_id(t.interactions)
+    staged = _reader(spark, "_staged")
     run = write_run(spark, "form_submissions", {
-        "interactions": ING.form_interactions(judged, counter),
-        "rejected": judged.where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason"),
+        "_staged": judged,
+        "interactions": lambda r: ING.form_interactions(staged(r), counter),
+        "rejected": lambda r: staged(r).where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason"),
     })
     return read_run_table(spark, run, "interactions")
 

@@ -39,14 +39,15 @@ def _stored(spark: SparkSession, run: str) -> DataFrame:
 def publish_interaction_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> str:
     """Compute the fifteen engagement reports and publish them; returns the run folder.
 
-    The per-user aggregate that four reports share is written once into the run and
-    read back; the reports are then written together by one job.
+    The log is read once, into hourly events; the per-user aggregate that four reports share
+    comes from those.  Both are written into the run, and the reports then by one job.
     """
     t = CrmTables(spark, tables_dir)
     as_of = settings.as_of(spark, as_of)
     return write_run(spark, INTERACTION_KIND, {
-        "_per_user": I.per_user(t.interactions),
-        "entries": lambda r: D.interaction_entries(t.interactions, t.interaction_types, as_of=as_of,
+        "_events": I.hourly_events(t.interactions),
+        "_per_user": lambda r: I.per_user(read_run_table(spark, r, "_events")),
+        "entries": lambda r: D.interaction_entries(read_run_table(spark, r, "_events"), t.interaction_types, as_of=as_of,
                                                    users=read_run_table(spark, r, "_per_user")),
         "metadata": D.metadata(spark, as_of),
     })

@@ -120,9 +120,12 @@ def test_assigned_ids_are_consecutive_after_the_counter(spark, scale):
 def test_ids_do_not_depend_on_partitioning(spark):
     from crmlake.operators.records import number_by_seq
     rows = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
-    a = number_by_seq(rows.repartition(1), 100, bucket_width=64).orderBy("seq").collect()
-    b = number_by_seq(rows.repartition(13), 100, bucket_width=64).orderBy("seq").collect()
+    a = number_by_seq(rows.repartition(1), 100, bucket_rows=64).orderBy("seq").collect()
+    b = number_by_seq(rows.repartition(13), 100, bucket_rows=64).orderBy("seq").collect()
     assert a == b and [r.new_id for r in a] == list(range(101, 5101))
+    # One far-off value doesn't move the others into one bucket, and the order holds.
+    far = rows.union(spark.range(1).select(F.lit(10**17).alias("seq")))
+    assert [r.new_id for r in number_by_seq(far, 100, bucket_rows=64).orderBy("seq").collect()] == list(range(101, 5102))
 
 
 def test_inserted_accounts_round_trip(spark):
