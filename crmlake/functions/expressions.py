@@ -78,10 +78,6 @@ def monday_on_or_before(day: dt.date) -> dt.date:
     return day - dt.timedelta(days=day.weekday())
 
 
-def sunday_on_or_after(day: dt.date) -> dt.date:
-    return day + dt.timedelta(days=6 - day.weekday())
-
-
 def calendar_weeks(start: dt.date, end: dt.date, clip: bool) -> list[tuple[dt.date, dt.date, str]]:
     """Weeks ``S = start, start + 7, ...`` while ``S <= end``, labelled ``'S_to_E'``.
 
