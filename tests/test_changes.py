@@ -207,3 +207,12 @@ def test_unfit_patch_values_keep_the_stored_ones(spark):
     changes = spark.createDataFrame([(1, "account_detail", k, v) for k, v in sent.items()], "id long, section string, field string, value string")
     new = apply_changes(table, "accounts", "accountid", changes, "account_detail").first()
     assert (new.employees, new.accountname, new.industry, new.rating) == (5, "Acme", None, "poor")
+
+
+def test_headers_keep_sent_status_and_view_time(spark):
+    from crmlake.operators.records import build_entity_headers
+    # A message made up for the test.
+    body = '{"crmentity": {"status": "open", "viewedtime": "2025-01-02 03:04:05"}}'
+    items = spark.range(1).select(F.lit("account").alias("entity"), F.lit(7).alias("new_id"), F.parse_json(F.lit(body)).alias("doc"))
+    header = build_entity_headers(items, as_of=dt.datetime(2025, 6, 28)).first()
+    assert (header.status, header.viewedtime) == ("open", dt.datetime(2025, 1, 2, 3, 4, 5))
