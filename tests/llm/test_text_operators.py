@@ -124,6 +124,18 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert drop_recurring_lines(rows.where("false")).count() == 0
 
 
+def test_recurring_lines_may_differ_in_one_word_of_five(spark):
+    words = [f"{a}{b}" for a in "abcd" for b in "vwxyz"]  # 20 words, so four may differ
+
+    def changed(*places):
+        return " ".join("other" if i in places else w for i, w in enumerate(words))
+
+    texts = [changed(), changed(4, 17), changed(2, 7, 12, 19), changed(3, 6, 9, 12, 15), changed(0), "We met in old Rome", "We met in new Rome",
+             "We met by new Bonn"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_dropped for r in drop_recurring_lines(rows).orderBy("doc_id").collect()] == [0, 1, 1, 0, 0, 0, 1, 0]
+
+
 def test_quality_is_learned_from_lines(spark):
     good, bad = "A calm line of prose that reads well.\nAnd one more of it.", "BUY!! NOW!! $$$ ###\nBUY!! NOW!! $$$ ###"
     rows = [(i, bad if i % 4 == 0 else good) for i in range(80)] + [(80, None), (81, "")]
