@@ -136,6 +136,13 @@ def test_recurring_lines_may_differ_in_one_word_of_five(spark):
     assert [r.n_dropped for r in drop_recurring_lines(rows).orderBy("doc_id").collect()] == [0, 1, 1, 0, 0, 0, 1, 0]
 
 
+def test_short_lines_go_when_many_documents_have_them(spark):
+    texts = ["All rights reserved.\n\n}\nPage 1"] * 10 + ["Yes.\n\n}\nPage 2"] * 9
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in drop_recurring_lines(rows).orderBy("doc_id").collect()]
+    assert found == texts[:1] + ["\n}"] * 9 + texts[10:]
+
+
 def test_quality_is_learned_from_lines(spark):
     good, bad = "A calm line of prose that reads well.\nAnd one more of it.", "BUY!! NOW!! $$$ ###\nBUY!! NOW!! $$$ ###"
     rows = [(i, bad if i % 4 == 0 else good) for i in range(80)] + [(80, None), (81, "")]
