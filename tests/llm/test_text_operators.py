@@ -143,6 +143,12 @@ def test_short_lines_go_when_many_documents_have_them(spark):
     assert found == texts[:1] + ["\n}"] * 9 + texts[10:]
 
 
+def test_rows_of_figures_only_recur_if_they_are_equal(spark):
+    texts = ["12 7 30 41 5", "13 8 31 42 6", "12 7 30 41 6", "12 7 30 41 5", "| 3 | 4 |", "| 5 | 6 |", "Rome 1 2 3 4", "Rome 1 2 3 5"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_dropped for r in drop_recurring_lines(rows).orderBy("doc_id").collect()] == [0, 0, 0, 1, 0, 0, 0, 0]
+
+
 def test_quality_is_learned_from_lines(spark):
     good, bad = "A calm line of prose that reads well.\nAnd one more of it.", "BUY!! NOW!! $$$ ###\nBUY!! NOW!! $$$ ###"
     rows = [(i, bad if i % 4 == 0 else good) for i in range(80)] + [(80, None), (81, "")]
