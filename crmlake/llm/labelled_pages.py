@@ -33,4 +33,9 @@ PAGES = [
     f'<div>{LONG}</div><div id="sidebar"><p>-Weather: rain, and more rain at the end of the week in most of the valley</p></div>'
     f'<div><a href="/next">-Next page</a></div></body>',
     f'<body><div class="menu"><p>-Sections</p></div><p>{MIDDLE}</p><p>+It was quiet.</p><p>{LONG}</p><div class="footer"><p>-Write to us</p></div></body>',
+    # Names of the page, the article and what contains it may tell of other parts.
+    f'<body class="no-sidebar"><div class="content-sidebar">{NAV}<article class="post comments-open"><h1>+High water</h1><p>{LONG}</p><p>+So it goes.</p>'
+    f'</article><div class="comments"><article class="comment"><p>-The water stood in our street as well, and nobody came to help.</p></article></div></div></body>',
+    f'<body class="has-share-buttons"><div class="reader"><main class="search-reader"><h1>+A new bridge</h1><p>{MIDDLE}</p><p>{LONG}</p></main></div>'
+    f'<div class="sidebar"><p>-Rain at the end of the week</p></div></body>',
 ]

@@ -33,6 +33,8 @@ AROUND_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pager", "pagination", "popup", "promo", "promotion", "reader",
     "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget"}
+#: Words that make a name one of a state, as in no-sidebar and comments-open.
+STATES = {"no", "has", "with", "without", "open", "closed", "enabled", "disabled"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -44,16 +46,29 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found, self.open, self.parts, self.links = [], [], [], []
         self.hidden = self.link = 0
+        self.marked = False
 
     def kind(self, tag: str, attributes: list) -> int | None:
         """1 for an element around the article, 0 for the article itself, None for any other."""
-        named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
-        if named and not AROUND_WORDS.isdisjoint(re.split("[^a-z]+", named)):
-            return 1
+        if tag in ("html", "body"):
+            return None
+        names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower().split()
+        parts = [set(re.split("[^a-z]+", name)) for name in names]
+        named = any(not AROUND_WORDS.isdisjoint(part) and STATES.isdisjoint(part) for part in parts)
         if tag in ARTICLE:
+            # An article within another one may be a comment on it.
+            if tag == "article" and named and self.state()[1]:
+                return 1
+            if tag == "main" or not (self.marked or named):
+                self.clear_containers()
+            self.marked = True
             return 0
         # A header within the article holds its title.
-        return 1 if tag in AROUND and not (tag == "header" and self.state()[1]) else None
+        return 1 if named or tag in AROUND and not (tag == "header" and self.state()[1]) else None
+
+    def clear_containers(self) -> None:
+        """What contains the article doesn't stand around it, whatever its name."""
+        self.open[:] = [(tag, None if kind == 1 and tag not in AROUND - {"form"} else kind) for tag, kind in self.open]
 
     def state(self) -> tuple[int, int]:
         """Whether the text here stands around the article, and whether in it."""

@@ -213,3 +213,13 @@ def test_page_text_leaves_out_what_stands_around(spark):
             '<div id="comments"><p>I do not agree with any of this at all, and here is why.</p></div><aside>More</aside><footer>Imprint</footer>')
     rows = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<p")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(rows).collect()} == {1: "Title\n\nOne & two three\n\nLast.", 2: "", 3: "", 4: ""}
+
+
+def test_page_text_keeps_articles_whose_containers_name_other_parts(spark):
+    # Made-up pages.
+    text = "<h1>Title</h1><p>One and two and three.</p>"
+    pages = [f'<body class="no-sidebar"><article>{text}</article></body>', f'<article class="post comments-open">{text}</article>',
+             f'<body class="search"><main id="reader">{text}</main>', f'<div class="content-sidebar"><article>{text}</article><div class="share">Send</div></div>',
+             f'<article>{text}</article><div id="comments"><article class="comment"><p>I do not agree.</p></article></div>']
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in extract_text(rows).collect()} == {"Title\n\nOne and two and three."}
