@@ -20,6 +20,8 @@ from crmlake.llm.labelled_pages import PAGES
 #: Elements whose text isn't shown, or belongs to a control.
 HIDDEN = {"script", "style", "noscript", "template", "title", "head", "iframe", "object", "svg", "math", "canvas",
           "audio", "video", "select", "option", "button", "textarea", "datalist"}
+#: Elements that may stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = {"head", "title", "meta", "link", "script", "style", "base", "noscript", "template"}
 #: Elements inside which a text block goes on.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "input", "ins", "kbd", "label", "mark", "meter", "nobr", "output", "picture", "progress", "q", "rp", "rt", "ruby", "s",
@@ -83,7 +85,16 @@ class Blocks(HTMLParser):
             self.found.append((text, len(text.split()), linked, *self.state(), heading))
         self.parts, self.links = [], []
 
+    def end_head(self) -> None:
+        """Close a head that is still open, unless the parser is in one of its elements."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_element("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.close_element("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -121,6 +132,8 @@ class Blocks(HTMLParser):
         self.close_element(tag)
 
     def handle_data(self, data):
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.link:

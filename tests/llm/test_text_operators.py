@@ -223,3 +223,11 @@ def test_page_text_keeps_articles_whose_containers_name_other_parts(spark):
              f'<article>{text}</article><div id="comments"><article class="comment"><p>I do not agree.</p></article></div>']
     rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
     assert {r.text for r in extract_text(rows).collect()} == {"Title\n\nOne and two and three."}
+
+
+def test_page_text_needs_no_end_of_the_head(spark):
+    # Made-up pages.
+    head, text = "<html><head><title>t</title><meta charset='utf-8'><script>var a</script>", "<article><p>One and two.</p></article>"
+    pages = [f"{head}<body>{text}", f"{head}\n{text}", f"{head}<noscript><iframe>x</iframe></noscript></head><body>{text}", f"{head}<noscript><body>{text}"]
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extract_text(rows).collect()] == ["One and two."] * 4
