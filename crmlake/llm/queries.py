@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
+from crmlake.llm.centroid_clusters import cluster_vectors
+from crmlake.llm.chat_format import format_conversations, read_loss, read_turns, text_parts
 from crmlake.llm.common import new_folder, read_table, staged
 from crmlake.llm.fingerprints import near_duplicates
+from crmlake.llm.lexical_search import best_documents
 from crmlake.llm.license_scan import scan_licenses
 from crmlake.llm.line_quality import fit_line_field, score_quality
 from crmlake.llm.line_templates import drop_recurring_lines
@@ -106,3 +109,30 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the ten documents that share most with each benchmark item."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster the embeddings around 40 centroids; inertia adds up squared distances, a null if beyond 64 bits."""
+    assigned, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
+    names = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
+    spread = assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    whole = assigned.agg(F.try_sum("distance").alias("inertia"))
+    described = spread.join(spark.createDataFrame(names, "cluster int, centroid string"), "cluster").crossJoin(whole)
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, and give digests of the turns and of the texts to learn as read back."""
+    turns = conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts"))
+    written = staged(format_conversations(turns), "conversations")
+    read = written.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), read_loss(F.col("formatted"), F.col("loss")).alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
