@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
@@ -121,8 +121,8 @@ def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5)
     names = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
     spread = assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    whole = assigned.agg(F.try_sum("distance").alias("inertia"))
-    described = spread.join(spark.createDataFrame(names, "cluster int, centroid string"), "cluster").crossJoin(whole)
+    whole = F.try_sum("cluster_inertia").over(Window.partitionBy())  # over one row a cluster
+    described = spread.withColumn("inertia", whole).join(spark.createDataFrame(names, "cluster int, centroid string"), "cluster")
     return assigned.join(F.broadcast(described), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
 
