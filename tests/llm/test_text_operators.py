@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow.fs as pafs
 import pytest
 from hypothesis import given, settings, strategies as st
 
+import corpus_pipeline
 from crmlake.llm import bpe_words, common
 from crmlake.llm.line_quality import fit_line_field, score_quality
 from crmlake.llm.line_templates import drop_recurring_lines
@@ -136,6 +138,58 @@ def test_recurring_lines_may_differ_in_one_word_of_five(spark):
     assert [r.n_dropped for r in drop_recurring_lines(rows).orderBy("doc_id").collect()] == [0, 1, 1, 0, 0, 0, 1, 0]
 
 
+def test_every_dropped_line_is_like_one_that_stays(spark):
+    random = np.random.default_rng(12)
+    bases = [[f"{'abcdefghij'[i % 10]}{'xyz'[int(w) % 3]}{'klmnop'[int(w) // 3]}" for w in random.integers(0, 18, 10 + i % 4)] for i in range(60)]
+    texts = []
+    for _ in range(700):
+        words = list(bases[int(random.integers(60))])
+        for place in random.integers(0, len(words), int(random.integers(0, 4))):
+            words[place] = f"new{'abcdefghijklmnop'[int(random.integers(16))]}"
+        texts.append(" ".join(words))
+    # Made up as well: each line is four words off the one before.
+    chain = [" ".join("other" if 2 <= i < 2 + 4 * step else f"{'abcdefghijklmnopqrst'[i]}w" for i in range(20)) for step in range(5)]
+    texts += chain
+    rows = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, dropped_of string, lines string")
+    found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(rows).collect()}
+
+    def like(a, b):
+        a, b = a.split(), b.split()
+        return len(a) == len(b) and sum(x != y for x, y in zip(a, b)) * 5 <= len(a)
+
+    kept = [i for i in found if not found[i]]
+    assert all(any(k < i and like(texts[i], texts[k]) for k in kept) for i in found if found[i])
+    first = {t: i for i, t in reversed(list(enumerate(texts)))}
+    assert all(found[i] for i, t in enumerate(texts) if first[t] < i)
+    # Few lines stay although they are like an earlier one that stays.
+    missed = [i for i in kept if any(k < i and texts[i].split()[:2] == texts[k].split()[:2] and like(texts[i], texts[k]) for k in kept)]
+    assert len(missed) <= 0.1 * (len(found) - len(kept))
+    assert found[700] == found[704] == 0 and found[701] == 1
+
+
+def test_pipeline_stages_pass_other_columns_and_unnamed_documents_through(spark, tmp_path):
+    prose = [" ".join(f"{a}{b}{i}x" for a in "klmnop" for b in "aeiou") + f".\nSee part {i} of it." for i in range(6)]
+    texts = prose + [prose[0], None, ""]
+    columns = "doc_id long, text string, score string, n_lines string, n_dropped string, component_id string, contaminated string, n_chars long, `a b` string"
+    rows = [(i, t, "own", "own", "own", "own", "own", 5, "own") for i, t in enumerate(texts)] + [(None, prose[1], *["own"] * 5, 5, "own")] * 2
+    docs = spark.createDataFrame(rows, columns)
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    gone = {corpus_pipeline.drop_near_copies: {6, 8}, corpus_pipeline.drop_contaminated: {3}, corpus_pipeline.drop_known_lines: set()}
+    for stage, ids in gone.items():
+        found = stage(spark, docs, str(tmp_path)).collect()
+        assert sorted(str(r.doc_id) for r in found) == sorted(str(i) for i in [*range(9), None, None] if i not in ids)
+        assert {(r.score, r.n_lines, r.n_dropped, r.component_id, r.contaminated, r["a b"]) for r in found} == {("own",) * 6}
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 2 and kept.where("score <> 'own'").count() == 0
+    assert corpus_pipeline.keep_good_quality(spark, docs.where("false"), str(tmp_path)).count() == 0
+    encoded = corpus_pipeline.encode(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in encoded.collect()) == sorted(t or "" for t in [*texts, prose[1], prose[1]])
+    assert corpus_pipeline.encode(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
 def test_short_lines_go_when_many_documents_have_them(spark):
     texts = ["All rights reserved.\n\n}\nPage 1"] * 10 + ["Yes.\n\n}\nPage 2"] * 9
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
