@@ -1,12 +1,14 @@
 """From raw documents to BPE ids: the steps of a training corpus, one after another.
 
 Each stage takes the documents that the one before it kept, works on all of them and
-returns the columns of ``documents``; the last returns the encoded documents.
+returns the columns of ``documents``; the last returns the encoded documents.  Columns besides ``doc_id``
+and ``text`` pass through, whatever their names are; ``n_chars`` follows the text.  Documents without an id are judged by
+their text alone and never go as copies.  A null text counts as empty and stays null until it is encoded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
@@ -18,24 +20,31 @@ from crmlake.llm.queries import LEAST_QUALITY, scored_documents
 from crmlake.llm.word_encoding import decode_documents, encode_documents
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``docs`` with columns that can't clash with those a stage adds, and how to get each one back."""
+    names = {c: c if c in ("doc_id", "text") else f"own {i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), {c: F.col(f"`{own}`").alias(c) for c, own in names.items()}
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose lines are mostly good."""
-    return scored_documents(spark, docs, tables_dir).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    plain, columns = set_aside(docs)
+    return scored_documents(spark, plain, tables_dir).where(F.col("score") >= LEAST_QUALITY).select(*columns.values())
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one already has; ``n_chars`` follows the text."""
-    kept = drop_recurring_lines(docs)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return kept.select(docs.columns)
+    """Documents without the lines that an earlier one already has."""
+    plain, columns = set_aside(docs)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(columns["n_chars"]).alias("n_chars")
+    return drop_recurring_lines(plain).select(*columns.values())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
     groups = near_duplicates(docs, shingle_words=4, most_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = groups.groupBy("doc_id").agg(F.max("component_id").alias("first")).where("first < doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
