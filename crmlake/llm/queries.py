@@ -34,7 +34,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to BPE ids, decode the ids again, and give digests of both."""
     tokenizer = tokenizer_file()
-    decoded = decode_documents(encode_documents(read_table(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    # Written in between, so that no core holds the workers of both steps at once.
+    encoded = staged(encode_documents(read_table(spark, tables_dir, "documents"), tokenizer), "token-ids")
+    decoded = decode_documents(encoded, tokenizer)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
