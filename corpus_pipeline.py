@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.bpe_words import tokenizer_file
-from crmlake.llm.common import new_folder, read_table
+from crmlake.llm.common import new_folder, read_table, staged
 from crmlake.llm.fingerprints import near_duplicates
 from crmlake.llm.line_templates import drop_recurring_lines
 from crmlake.llm.phrase_index import contamination
@@ -56,7 +56,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``(doc_id, ids, text)``: BPE ids of every document, and the text that they decode to."""
     tokenizer = tokenizer_file()
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    # Written in between, so that no core holds the workers of both steps at once.
+    return decode_documents(staged(encode_documents(docs, tokenizer), "token-ids"), tokenizer)
 
 
 STAGES = [
