@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlake.functions.expressions import date_lit, ts_lit, unicode_strip
-from crmlake.operators.records import as_table, number_by_seq
+from crmlake.operators.records import ACCOUNT_CF_TEXT_DEFAULT_BLANK, as_table, number_by_seq
 from crmlake.sources import feed as fd
 
 ACTIVE, INACTIVE = "active", "inactive"
@@ -254,8 +254,8 @@ def created_entity_tables(changes: DataFrame, *, as_of: dt.datetime,
             cid.alias("accountid"), F.concat(F.lit("ACC"), cid.cast("string")).alias("account_no"),
             F.col("name1").alias("accountname")), "accounts"),
         "accountscf": lambda: as_table(accounts.select(
-            cid.alias("accountid"), F.col("key_text").alias("cf_869"), F.lit("").alias("cf_879"),
-            F.lit("").alias("cf_909"), F.lit("").alias("cf_911"), F.lit("").alias("cf_913"),
+            cid.alias("accountid"), F.col("key_text").alias("cf_869"),
+            *[F.lit("").alias(c) for c in ACCOUNT_CF_TEXT_DEFAULT_BLANK if c != "cf_869"],
             date_lit(dt.date(1970, 1, 1)).alias("cf_925"), F.col("active_flag").alias("cf_933"),
             today.alias("cf_935"), ex_date.alias("cf_937")), "accountscf"),
     }

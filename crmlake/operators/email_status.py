@@ -57,11 +57,13 @@ def updated_custom_fields(contactscf: DataFrame, updates: DataFrame) -> DataFram
 def email_status_audit(judged: DataFrame, contactdetails: DataFrame, contactscf: DataFrame) -> DataFrame:
     """Per log: ``seq, email, status, reason, matched_contacts``.
 
-    Matches are counted per address first, so the join adds one row per log at most.
+    Matches are counted per address first, so the join adds one row per log at most.  Logs
+    without an address take no part in it.
     """
     matches = contact_keys(contactdetails, contactscf).groupBy("email_key").agg(
         F.count(F.lit(1)).alias("matched_contacts"))
-    joined = judged.join(matches, judged.email == matches.email_key, "left")
+    addressed = judged.where(F.col("email").isNotNull()).join(matches, F.col("email") == matches.email_key, "left").drop("email_key")
+    joined = addressed.unionByName(judged.where(F.col("email").isNull()), allowMissingColumns=True)
     n = F.coalesce(F.col("matched_contacts"), F.lit(0)).cast("long")
     valid = F.col("verdict").isNotNull()
     reason = (F.when(F.col("skip_reason").isNotNull(), F.col("skip_reason"))

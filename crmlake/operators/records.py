@@ -28,7 +28,7 @@ from crmlake.operators.cleaning import (
     clean_website,
 )
 from crmlake.sources import feed as fd
-from crmlake.sources.schemas import REQUIRED, SCHEMAS
+from crmlake.sources.schemas import REQUIRED, whole_schema
 
 BUCKET_ROWS = 1 << 20
 # At most this many buckets, so their bounds and the broadcast table of offsets stay small.
@@ -39,7 +39,7 @@ HEADER_FIXED = {"version": 0, "presence": 1, "deleted": 0}
 SETYPES = {"account": "Accounts", "contact": "Contacts"}
 NEVER_CLASSIFIED = dt.date(1970, 1, 1)
 # accountscf text columns whose declared default is '' (a blank value is stored as '').
-ACCOUNT_CF_TEXT_DEFAULT_BLANK = ("cf_869", "cf_879", "cf_909", "cf_911", "cf_913")
+ACCOUNT_CF_TEXT_DEFAULT_BLANK = tuple(f.name for f in whole_schema("accountscf") if f.dataType == T.StringType() and f.name != "cf_933")
 
 
 # Ids --------------------------------------------------------------------------------
@@ -115,7 +115,7 @@ def as_table(df: DataFrame, table: str) -> DataFrame:
     present = set(df.columns)
     return df.select(*[
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in SCHEMAS[table].fields
+        for f in whole_schema(table).fields
     ])
 
 
@@ -134,7 +134,7 @@ def _fits(value: Column, field: T.StructField, table: str) -> Column:
 def _section_values(section: Column, table: str, skip: tuple[str, ...] = ()) -> list[Column]:
     """Every declared column of ``table`` (but the key) taken from a section, cast leniently."""
     out = []
-    for f in SCHEMAS[table].fields[1:]:
+    for f in whole_schema(table).fields[1:]:
         if f.name in skip:
             continue
         out.append(typed(section[f.name], f.dataType).alias(f.name))
@@ -175,7 +175,7 @@ def account_insert_rows(items: DataFrame) -> DataFrame:
 
     def address(section: Column, table: str) -> Column:
         return F.struct(accountid.alias("accountaddressid"),
-                        *[_blank_to_null(section[f.name]).alias(f.name) for f in SCHEMAS[table].fields[1:]])
+                        *[_blank_to_null(section[f.name]).alias(f.name) for f in whole_schema(table).fields[1:]])
 
     # Custom fields: numbers leniently, blank text to null, then the column defaults.
     def cf(name: str, kind: str | T.DataType) -> Column:
@@ -187,7 +187,7 @@ def account_insert_rows(items: DataFrame) -> DataFrame:
         return typed(F.when(~blank, v), kind).alias(name)
 
     cf_fields = []
-    for f in SCHEMAS["accountscf"].fields[1:]:
+    for f in whole_schema("accountscf").fields[1:]:
         kind = f.dataType.simpleString()
         if f.name == "cf_925":
             cf_fields.append(F.coalesce(F.when(unicode_strip(custom["cf_925"]) != "", custom["cf_925"])
@@ -396,13 +396,14 @@ def apply_changes(table: DataFrame, table_name: str, key: str, changes: DataFram
               .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_m")))
     joined = table.join(per_id.withColumnRenamed("id", key), key, "left")
     out = []
-    for f in SCHEMAS[table_name].fields:
+    for f in whole_schema(table_name).fields:
         if f.name == key:
             out.append(F.col(key))
             continue
         sent = F.coalesce(F.map_contains_key(F.col("_m"), f.name), F.lit(False))
         value = F.col("_m")[f.name]
-        out.append(F.when(sent & _fits(value, f, table_name), typed(value, f.dataType)).otherwise(F.col(f.name)).alias(f.name))
+        stored = F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType)
+        out.append(F.when(sent & _fits(value, f, table_name), typed(value, f.dataType)).otherwise(stored).alias(f.name))
     return joined.select(*out)
 
 
@@ -411,7 +412,7 @@ def unstored_values(changes: DataFrame, targets: dict[str, tuple[str, str]]) ->
     stored = F.lit(False)
     for section, (table, _) in targets.items():
         own = F.lit(False)
-        for f in SCHEMAS[table].fields:
+        for f in whole_schema(table).fields:
             own = own | ((F.col("field") == f.name) & _fits(F.col("value"), f, table))
         stored = stored | ((F.col("section") == section) & own)
     return changes.where(~F.coalesce(stored, F.lit(False)))

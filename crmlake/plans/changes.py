@@ -146,21 +146,21 @@ def _patch_run(t: CrmTables, feed_dir: str, entity: str, step_of: str = "") -> s
     targets = PATCH_TABLES[entity]
     tables = {table: t[table] for table, _ in targets.values()}
     items = fd.feed_items(_feed(spark, feed_dir, (kind,)), kind)
-    changes, not_found = R.patch_changes(items, tables, entity=entity, as_of=settings.as_of(spark))
-    staged = _reader(spark, "changes")
+    patches, staged, as_of = _reader(spark, "_patches"), _reader(spark, "changes"), settings.as_of(spark)
+    found = once_per_run(lambda r: R.patch_changes(patches(r), tables, entity=entity, as_of=as_of))
     # The sections that received changes: at most one row per section reaches the driver.
     touched = once_per_run(lambda r: {row.section for row in staged(r).select("section").distinct().collect()})
-    plan = {"changes": changes}
+    plan = {"_patches": items.select("seq", "doc"), "changes": lambda r: found(r)[0]}
     for section, (table, key) in targets.items():
         plan[table] = (lambda s, tb, k: lambda r: R.apply_changes(tables[tb], tb, k, staged(r), s)
                        if s in touched(r) else None)(section, table, key)
-    plan["not_found"] = not_found
+    plan["not_found"] = lambda r: found(r)[1]
     plan["not_stored"] = lambda r: R.unstored_values(staged(r), targets)
     return write_run(spark, step_of + kind, plan)
 
 
 def _patch_report(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    run = _patch_run(CrmTables(spark, tables_dir), tables_dir, entity)
+    run = _patch_run(CrmTables(spark, tables_dir, whole=True), tables_dir, entity)
     id_col = "accountid" if entity == "account" else "contactid"
     return read_run_table(spark, run, "changes").select(F.col("id").alias(id_col), "section", "field", "value")
 
@@ -195,14 +195,16 @@ def _email_status_run(t: CrmTables, feed_dir: str, step_of: str = "") -> str:
 
 def apply_email_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contacts whose email verdict the delivery logs set; a new ``contactscf`` and the audit are written."""
-    return read_run_table(spark, _email_status_run(CrmTables(spark, tables_dir), tables_dir), "updates")
+    return read_run_table(spark, _email_status_run(CrmTables(spark, tables_dir, whole=True), tables_dir), "updates")
 
 
 def email_status_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery log: updated or skipped, why, and how many contacts it touched."""
     t = CrmTables(spark, tables_dir)
-    audit = E.email_status_audit(_judged_delivery_logs(spark, tables_dir), t.contactdetails, t.contactscf)
-    run = write_run(spark, "email_status_audit", {"audit": audit})
+    judged = _reader(spark, "_staged")
+    run = write_run(spark, "email_status_audit", {
+        "_staged": _judged_delivery_logs(spark, tables_dir),
+        "audit": lambda r: E.email_status_audit(judged(r), t.contactdetails, t.contactscf)})
     return read_run_table(spark, run, "audit")
 
 
@@ -248,7 +250,7 @@ def status_run(spark: SparkSession, tables_dir: str, data_types: tuple[str, ...]
     activations are applied, the rows of created entities (``new_<table>``) and the
     advanced counter.  ``tables`` stands in for those of ``tables_dir``, which then gives the feed only.
     """
-    t = tables or CrmTables(spark, tables_dir)
+    t = tables or CrmTables(spark, tables_dir, whole=True)
     as_of = settings.as_of(spark)
     counter = R.issued_id_counter(t.crmentity)
     live = _live(t, data_types)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from crmlake.sources import store
 from crmlake.sources.store import new_run_dir
-from crmlake.sources.tables import CrmTables, load_crm_tables
+from crmlake.sources.tables import CrmTables, load_crm_tables, read_jdbc_table
 
+#: What an import copies, beside the feed and the logs, which arrive as files.
+IMPORTED_TABLES = ("crmentity", "accounts", "accountscf", "accountbillads", "accountshipads", "contactdetails",
+                   "contactsubdetails", "contactaddress", "contactscf", "users")
 SAVED_TABLES = ("crmentity", "accounts", "accountscf", "contactdetails", "contactscf")
 EXPORT_COLUMNS = ("accountid", "accountname", "annualrevenue", "website", "createdtime", "cf_869", "cf_925", "cf_933")
 
@@ -24,6 +27,17 @@ def write_crm_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.save_and_verify(spark, {name: t[name] for name in SAVED_TABLES})
 
 
+def import_crm_database(spark: SparkSession, url: str, *, names: dict[str, str] | None = None, parts: int = 64,
+                        properties: dict[str, str] | None = None) -> str:
+    """Copy a live CRM database into a complete run of Parquet tables with all declared columns; returns its folder.
+
+    ``names`` gives the database's name of a table where it differs.  Every job can read the folder.
+    """
+    return store.write_run(spark, "crm_import", {
+        f"{name}.parquet": read_jdbc_table(spark, url, name, source=(names or {}).get(name), parts=parts, properties=properties)
+        for name in IMPORTED_TABLES})
+
+
 def account_records(accounts: DataFrame, accountscf: DataFrame, crmentity: DataFrame) -> DataFrame:
     """``accountid, record``: each account with a header and custom-field row as one JSON object.
 

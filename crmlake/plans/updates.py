@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crmlake.operators import customer_status as CS
 from crmlake.operators import records as R
 from crmlake.plans import changes as ch
-from crmlake.sources.schemas import SCHEMAS
+from crmlake.sources.schemas import whole_schema
 from crmlake.sources.store import read_run_table, write_run
 from crmlake.sources.tables import CrmTables
 
@@ -37,9 +37,9 @@ def update_run(spark: SparkSession, feed_dir: str, start: str | None = None) ->
     Beside the tables the run holds the id ``counter``, the rejected inserts (``quarantine``),
     patches without a target (``not_found``) and patch values that don't fit (``not_stored``).
     """
-    t = CrmTables(spark, start or feed_dir)
+    t = CrmTables(spark, start or feed_dir, whole=True)
     if start is None:
-        t = t.replaced({name: spark.createDataFrame([], SCHEMAS[name]) for name in EXTRA_TABLES})
+        t = t.replaced({name: spark.createDataFrame([], whole_schema(name)) for name in EXTRA_TABLES})
     quarantine, not_found, not_stored = [], [], []
     for kind, names in ch.INSERT_TABLES.items():
         run = ch._insert_run(t, feed_dir, kind, STEP_OF)

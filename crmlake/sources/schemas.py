@@ -1,5 +1,8 @@
 """Declared schemas of the CRM tables.
 
+``SCHEMAS`` has the columns that every copy of a table holds, :func:`whole_schema` also those
+that only a live database and tables written by inserts have.
+
 Ids are 64-bit, times are wall-clock ``timestamp_ntz``.  ``KEYS`` names each table's
 key column (``None`` for logs without one) and ``REQUIRED`` the columns declared not
 null.  ``TEXT_LENGTHS`` holds the declared ``varchar`` lengths that inserts enforce.
@@ -198,3 +201,12 @@ OTHER_FIELDS: dict[str, tuple[str, ...]] = {
 def known_fields(table: str) -> list[str]:
     """All column names a write payload may name for ``table``."""
     return sorted(set(TEXT_LENGTHS.get(table, {})) | set(OTHER_FIELDS.get(table, ())))
+
+
+def whole_schema(table: str) -> T.StructType:
+    """Every declared column of ``table``: those of ``SCHEMAS`` first, then the others by name."""
+    common = SCHEMAS[table].fields
+    whole_numbers = ("laststayintouchrequest", "laststayintouchsavedate")
+    more = [T.StructField(name, T.IntegerType() if name in whole_numbers else T.StringType())
+            for name in known_fields(table) if name not in SCHEMAS[table].names]
+    return T.StructType([*common, *more])

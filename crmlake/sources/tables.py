@@ -10,64 +10,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.sources.schemas import CORE_TABLES, KEYS, REQUIRED, SCHEMAS
+from crmlake.sources.schemas import CORE_TABLES, KEYS, REQUIRED, SCHEMAS, whole_schema
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One CRM table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, whole: bool = False) -> DataFrame:
+    """One CRM table, read with its declared schema; ``whole`` adds the columns that not every copy has."""
+    schema = whole_schema(name) if whole else SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    name: str,
-    *,
-    table_prefix: str = "",
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int = 64,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """One CRM table read over JDBC in parallel ranges of its key, cast to the declared schema."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table_prefix + name)
-    column = partition_column or KEYS.get(name)
-    if column and lower_bound is not None and upper_bound is not None:
-        reader = (reader.option("partitionColumn", column).option("lowerBound", lower_bound)
-                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    df = reader.load()
-    schema = SCHEMAS[name]
-    present = {c.lower(): c for c in df.columns}
-    return df.select(*[
-        (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
-        .cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+def key_bounds_query(table: str, key: str, parts: int) -> str:
+    """SQL for the lowest key of each of ``parts`` ranges that hold equally many rows of ``table``."""
+    ranked = f"SELECT {key} AS k, NTILE({parts}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS low FROM ({ranked}) ranked GROUP BY part"
+
+
+def key_ranges(key: str, lows: list[int]) -> list[str]:
+    """Conditions that deal out all rows, those without a key included, by the lowest key of each range."""
+    lows = sorted(set(lows))
+    if len(lows) < 2:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(lows[1:], lows[2:])]
+    return [f"{key} < {lows[1]} OR {key} IS NULL", *between, f"{key} >= {lows[-1]}"]
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, *, source: str | None = None, parts: int = 64,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """One CRM table of a live database with all its declared columns.
+
+    The source itself says which key ranges hold equally many rows, and each is read by a task of its own, so deleted or
+    reserved stretches of ids leave no task with most of the table.  Columns that the source lacks are null.
+    ``source`` is the table's name in the database, if it is another one.
+    """
+    table, key = source or name, KEYS[name]
+    options = {"url": url, **(properties or {})}
+    ranges = ["1 = 1"]
+    if key:
+        bounds = spark.read.format("jdbc").options(**options).option("query", key_bounds_query(table, key, parts)).load()
+        ranges = key_ranges(key, [int(row[0]) for row in bounds.collect()])
+    rows = spark.read.jdbc(url, table, predicates=ranges, properties=properties or {})
+    present = {c.lower(): c for c in rows.columns}
+    return rows.select(*[
+        (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in whole_schema(name)])
 
 
 class CrmTables:
-    """Lazy accessor for the tables in one folder: ``tables.accounts``, ``tables["users"]``."""
+    """Lazy accessor for the tables in one folder: ``tables.accounts``, ``tables["users"]``.
+
+    ``whole`` as in :func:`read_table`, for jobs that write tables anew.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, tables_dir: str, *, whole: bool = False):
+        self.spark, self.whole = spark, whole
         self.tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = read_table(self.spark, self.tables_dir, name, whole=self.whole)
         return self._cache[name]
 
     def replaced(self, tables: dict[str, DataFrame]) -> CrmTables:
         """The same tables with some of them replaced, as a job that changed them leaves them."""
-        other = CrmTables(self.spark, self.tables_dir)
+        other = CrmTables(self.spark, self.tables_dir, whole=self.whole)
         other._cache = {**self._cache, **tables}
         return other
 
