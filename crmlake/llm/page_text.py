@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from crmlake.llm.labelled_pages import PAGES
 
 #: Elements whose text isn't shown, or belongs to a control.
-HIDDEN = {"script", "style", "noscript", "template", "title", "head", "iframe", "object", "svg", "math", "canvas",
-          "audio", "video", "select", "option", "button", "textarea", "datalist"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "head", "iframe", "object", "svg", "canvas",
+          "audio", "video", "select", "option", "button", "textarea", "datalist", "annotation", "annotation-xml"}
 #: Elements that may stand in a head; any other ends it, as its end tag may be left out.
 IN_HEAD = {"head", "title", "meta", "link", "script", "style", "base", "noscript", "template"}
 #: Elements inside which a text block goes on.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "input", "ins", "kbd", "label", "mark", "meter", "nobr", "output", "picture", "progress", "q", "rp", "rt", "ruby", "s",
-          "samp", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "samp", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup",
+          "munder", "mover", "munderover", "mtable", "mtr", "mtd", "mstyle", "mpadded", "mphantom", "mmultiscripts"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements around an article, and words in class, id or role that name such parts.
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
@@ -37,6 +39,10 @@ AROUND_WORDS = {
     "toolbar", "widget"}
 #: Words that make a name one of a state, as in no-sidebar and comments-open.
 STATES = {"no", "has", "with", "without", "open", "closed", "enabled", "disabled"}
+#: Words that may stand beside those of AROUND_WORDS in the name of a part.  Within an article, names with any other word, as in
+#: related-work or share-price, come from its headings or its subject.
+PARTS = {"area", "articles", "bar", "block", "body", "box", "buttons", "container", "content", "count", "entry", "group", "icons", "inner",
+         "item", "items", "links", "list", "main", "outer", "post", "posts", "reply", "section", "thread", "title", "wrap", "wrapper"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -52,10 +58,12 @@ class Blocks(HTMLParser):
 
     def kind(self, tag: str, attributes: list) -> int | None:
         """1 for an element around the article, 0 for the article itself, None for any other."""
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or tag in HEADINGS:
             return None
         names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower().split()
         parts = [set(re.split("[^a-z]+", name)) for name in names]
+        if self.state()[1]:
+            parts = [part for part in parts if part - {""} <= AROUND_WORDS | PARTS | STATES]
         named = any(not AROUND_WORDS.isdisjoint(part) and STATES.isdisjoint(part) for part in parts)
         if tag in ARTICLE:
             # An article within another one may be a comment on it.
