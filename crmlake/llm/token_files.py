@@ -70,14 +70,9 @@ class TokenFileWriter:
         table = b"".join(struct.pack("<III", *entry) for entry in self.seek)
         footer = struct.pack("<IBI", len(self.seek), HAS_CHECKSUMS, FOOTER_MAGIC)
         self.out.write(struct.pack("<II", SEEK_TABLE_MAGIC, len(table) + len(footer)) + table + footer)
-        # The directory's size, as the last skippable frame, lets a reader find it from the end.
-        self.out.write(struct.pack("<IIQ", DIRECTORY_MAGIC, 8, len(body) + 8))
         self.out.close()
 
 
-TAIL = 16
-
-
 def read_token_file(file, wanted: set[int] | None = None):
     """``(doc_id, tokens before it in the file, ids)`` of the wanted documents, all by default.
 
@@ -85,13 +80,14 @@ def read_token_file(file, wanted: set[int] | None = None):
     against the checksum in the seek table.
     """
     size = file.size()
-    magic, _, directory = struct.unpack("<IIQ", file.read_at(TAIL, size - TAIL))
-    frames, flags, end = struct.unpack("<IBI", file.read_at(9, size - TAIL - 9))
-    if (magic, flags, end) != (DIRECTORY_MAGIC, HAS_CHECKSUMS, FOOTER_MAGIC):
+    frames, flags, end = struct.unpack("<IBI", file.read_at(9, size - 9))
+    if (flags, end) != (HAS_CHECKSUMS, FOOTER_MAGIC):
         raise ValueError("not a token-id file, or its end is missing")
-    table_at = size - TAIL - 9 - 12 * frames
+    table_at = size - 9 - 12 * frames
     seek = np.frombuffer(file.read_at(12 * frames, table_at), "<u4").reshape(-1, 3)
-    body = zstandard.ZstdDecompressor().decompress(file.read_at(directory - 8, table_at - 8 - (directory - 8)))
+    # The directory starts where the frames end; both it and the seek table have a head of 8 bytes.
+    directory_at = int(seek[:, 0].sum(dtype=np.int64)) + 8
+    body = zstandard.ZstdDecompressor().decompress(file.read_at(table_at - 8 - directory_at, directory_at))
     width, _ = struct.unpack("<II", body[:8])
     counts = np.frombuffer(body, "<i8", frames, 8)
     docs = np.frombuffer(body, "<i8", 2 * int(counts.sum()), 8 + 8 * frames).reshape(-1, 2)
