@@ -8,6 +8,8 @@ their places.  Everything is a DataFrame operation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +26,41 @@ REFERENCES = [
 #: Notices of public licenses: the label, and each key phrase with its word offset in the notice.
 NOTICES = [
     ("mit", [(0, "permission is hereby granted free of charge to any person obtaining a copy"),
-             (18, "associated documentation files the software to deal in the software without restriction")]),
+             (18, 'associated documentation files the "software" to deal in the software without restriction')]),
+    ("isc", [(0, "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted")]),
     ("apache-2", [(0, "licensed under the apache license version 2 0"),
                   (10, "you may not use this file except in compliance with the license")]),
     ("bsd", [(0, "redistribution and use in source and binary forms"),
              (8, "with or without modification are permitted provided that the following conditions are met")]),
     ("gpl", [(0, "this program is free software"),
              (15, "under the terms of the gnu general public license")]),
+    ("lgpl", [(0, "under the terms of the gnu lesser general public license")]),
+    ("agpl", [(0, "under the terms of the gnu affero general public license")]),
     ("mpl-2", [(0, "this source code form is subject to the terms of the mozilla public license v 2 0")]),
+    ("epl-2", [(0, "under the terms of the eclipse public license 2 0")]),
+    ("epl-2", [(0, "under the terms of the eclipse public license v 2 0")]),
+    ("bsl-1", [(0, "distributed under the boost software license version 1 0")]),
+    ("unlicense", [(0, "this is free and unencumbered software released into the public domain")]),
     ("cc-by", [(0, "licensed under a creative commons attribution 4 0 international license")]),
     ("cc-by-sa", [(0, "licensed under a creative commons attribution sharealike 4 0 international license")]),
     ("all-rights-reserved", [(0, "all rights reserved")]),
 ]
+#: What a source file may name behind SPDX-License-Identifier, and the label of it.
+SPDX = {
+    "MIT": "mit", "ISC": "isc", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "GPL-2.0": "gpl", "GPL-3.0": "gpl",
+    "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl", "MPL-2.0": "mpl-2", "EPL-2.0": "epl-2", "BSL-1.0": "bsl-1",
+    "Unlicense": "unlicense", "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa",
+}
 
 
 def license_phrases(spark: SparkSession) -> DataFrame:
-    """``(notice, label, reference, at, phrase)``: a row for each mandatory phrase."""
+    """``(notice, label, reference, at, phrase)``: a row for each mandatory phrase, or for each way to write it."""
     rows = [(i, label, True, 0, text) for i, (label, text) in enumerate(REFERENCES)]
-    rows += [(len(REFERENCES) + i, label, False, at, text) for i, (label, parts) in enumerate(NOTICES) for at, text in parts]
+    notices = NOTICES + [(label, [(0, f"SPDX-License-Identifier: {name}")]) for name, label in SPDX.items()]
+    # Straight quotes part words, others are letters of the word that they stand around.
+    quotes = ('""', "\u201c\u201d", "\u201e\u201c", "\u00ab\u00bb", "\u2018\u2019")
+    rows += [(len(REFERENCES) + i, label, False, at, re.sub('"(.*?)"', f"{pair[0]}\\1{pair[1]}", text))
+             for i, (label, parts) in enumerate(notices) for at, text in parts for pair in (quotes if '"' in text else quotes[:1])]
     return spark.createDataFrame(rows, "notice int, label string, reference boolean, at int, phrase string")
 
 
@@ -68,7 +87,7 @@ def scan_licenses(docs: DataFrame, phrases: DataFrame | None = None, drift: int
         F.count("*").alias("n_references"), F.min("start").cast("long").alias("first_word"),
         F.max("start").cast("long").alias("last_word"), F.sort_array(F.collect_set("label")).alias("reference_labels"))
     # Phrases of one notice belong together if they imply nearly the same start of the notice.
-    wanted = phrases.groupBy("notice").agg(F.count("*").alias("wanted"))
+    wanted = phrases.groupBy("notice").agg(F.count_distinct("at").alias("wanted"))
     start = F.col("start") - F.col("at")
     band = F.explode(F.array(F.floor(start / (2 * drift)) * 2, F.floor((start + drift) / (2 * drift)) * 2 + 1))
     shares = found.withColumn("band", band).groupBy("doc_id", "notice", "label", "band").agg(F.count_distinct("at").alias("n"))

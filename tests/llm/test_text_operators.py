@@ -13,7 +13,7 @@ import corpus_pipeline
 from crmlake.llm import bpe_words, common
 from crmlake.llm.line_quality import fit_line_field, score_quality
 from crmlake.llm.line_templates import drop_recurring_lines
-from crmlake.llm.license_scan import scan_licenses
+from crmlake.llm.license_scan import license_phrases, scan_licenses
 from crmlake.llm.page_text import extract_text
 from crmlake.llm.phrase_index import contamination, index_terms, item_terms, proximity_matches, word_items
 from crmlake.llm.token_files import read_token_files, write_token_files
@@ -87,6 +87,7 @@ def test_token_files_read_back_only_what_is_asked(spark, docs, tokenizer):
     # A changed byte is noticed.
     system, path = pafs.FileSystem.from_uri(files.orderBy("first_doc").first().file)
     data = bytearray(system.open_input_file(path).read())
+    assert data.endswith(bytes.fromhex("b1ea928f"))  # the seek table is the last thing in a file
     data[15] ^= 0xFF
     with system.open_output_stream(path, compression=None) as out:
         out.write(bytes(data))
@@ -260,6 +261,48 @@ def test_licenses_are_found_in_place(spark):
         (0, None, None, [], []), (0, None, None, [], []), (0, None, None, [], [])]
 
 
+def test_licenses_are_found_however_they_are_written(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+           "(the {}), to deal in the Software without restriction, including without limitation the rights to use")
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+           "published by the Free Software Foundation")
+    texts = {mit.format(name): ["mit"] for name in ('"Software"', "“Software”", "„Software“", "«Software»", "Software")}
+    texts |= {"# SPDX-License-Identifier: MIT": ["mit"], "// spdx-license-identifier: LGPL-2.1-or-later": ["lgpl"], gnu: ["lgpl"],
+              "// SPDX-License-Identifier: Apache-2.0\ncode": ["apache-2"], "SPDX-License-Identifier:": [], "software and associated": []}
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
+def test_license_labels_equal_brute_force(spark):
+    phrases = license_phrases(spark).collect()
+    random, parts = np.random.default_rng(3), [p.phrase for p in phrases] + ["the", "license", "software free", "under the terms of the"]
+    texts = [" ".join(parts[int(i)] for i in random.integers(0, len(parts), 4)) for _ in range(150)]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        words, found = plain_words(texts[row.doc_id]), set()
+        starts = {p: [i for i in range(len(words)) if words[i:i + len(own)] == own] for p in phrases if (own := plain_words(p.phrase))}
+        for notice in {p.notice for p in phrases}:
+            own = [p for p in phrases if p.notice == notice]
+            offsets = [{i - p.at for p in own if p.at == at for i in starts[p]} for at in {p.at for p in own}]
+            # Within half the band all phrases belong together, beyond all of it none do.
+            near = any(all(any(abs(i - base) <= 5 for i in places) for places in offsets) for base in set().union(*offsets))
+            far = any(all(any(abs(i - base) <= 10 for i in places) for places in offsets) for base in set().union(*offsets))
+            assert not near or own[0].label in row.labels, (texts[row.doc_id], own[0].label)
+            found |= {own[0].label} if far else set()
+        assert set(row.labels) <= found
+
+
+def test_page_text_keeps_parts_of_an_article_that_are_named_after_its_subject(spark):
+    # Made-up articles; ids as site generators make them from headings.
+    kept = ['<h2 id="search-in-trees">Search in trees</h2><p>One and two.</p>', '<section id="related-work"><p>One and two.</p></section>',
+            '<p class="share-price">One and two.</p>', "<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p>"]
+    gone = ['<div class="share-buttons"><p>Send</p></div>', '<section class="comments-list"><p>I do not agree.</p></section>', '<div id="related-posts"><p>More</p></div>']
+    pages = [f"<article><h1>Title</h1><p>Zero.</p>{part}</article>" for part in kept + gone]
+    rows = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    found = [r.text.removeprefix("Title\n\nZero.").strip() for r in extract_text(rows).orderBy("page_id").collect()]
+    assert found == ["Search in trees\n\nOne and two.", "One and two.", "One and two.", "Let x=2 hold.", "", "", ""]
+
+
 def test_page_text_leaves_out_what_stands_around(spark):
     # A made-up page with every kind of part around an article.
     page = ('<title>t</title><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies on this page</div><article><h1>Title</h1>'
