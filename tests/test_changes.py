@@ -178,14 +178,14 @@ def test_patched_tables_carry_the_changes(spark):
     from crmlake.sources.tables import read_table
     out = changes.patch_contacts_job(spark, folder("sf0.01")).collect()
     run = store.latest_complete_run(spark, "contact_patch")
-    before = {r.contactid: r.asDict() for r in read_table(spark, folder("sf0.01"), "contactdetails").collect()}
+    before = {r.contactid: r.asDict() for r in read_table(spark, folder("sf0.01"), "contactdetails", whole=True).collect()}
     after = {r.contactid: r.asDict() for r in spark.read.parquet(f"{run}/contactdetails").collect()}
     assert set(after) == set(before)
     sent = {}
     for r in out:
         if r.section == "contact_details":
             sent.setdefault(r.contactid, {})[r.field] = r.value
-    strings = {f.name for f in read_table(spark, folder("sf0.01"), "contactdetails").schema.fields
+    strings = {f.name for f in read_table(spark, folder("sf0.01"), "contactdetails", whole=True).schema.fields
                if f.dataType.simpleString() == "string"}
     for cid, row in after.items():
         fields = sent.get(cid, {})
