@@ -62,9 +62,10 @@ class Blocks(HTMLParser):
             return None
         names = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower().split()
         parts = [set(re.split("[^a-z]+", name)) for name in names]
-        if self.state()[1]:
-            parts = [part for part in parts if part - {""} <= AROUND_WORDS | PARTS | STATES]
-        named = any(not AROUND_WORDS.isdisjoint(part) and STATES.isdisjoint(part) for part in parts)
+        parts = [part for part in parts if not AROUND_WORDS.isdisjoint(part) and STATES.isdisjoint(part)]
+        if parts and self.state()[1]:
+            parts = [part for part in parts if part - {""} <= AROUND_WORDS | PARTS]
+        named = bool(parts)
         if tag in ARTICLE:
             # An article within another one may be a comment on it.
             if tag == "article" and named and self.state()[1]:
