@@ -48,6 +48,11 @@ def unicode_strip(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def address_key(c: Column) -> Column:
+    """An address or domain without outer white space, lower-cased, for matching; null if nothing is left."""
+    return F.nullif(F.lower(unicode_strip(c)), F.lit(""))
+
+
 def remove_whitespace(c: Column) -> Column:
     """Remove every white-space character, Unicode included."""
     return F.regexp_replace(c, r"(?U)\s+", "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crmlake.plans import changes, dashboards, entities, feeds, reports, storage, streams, updates
+from crmlake.plans import changes, dashboards, entities, feeds, reports, sales, storage, streams, updates, upkeep
 
 JOBS = {
     "executive_summary": reports.executive_summary_job,
@@ -70,6 +70,12 @@ JOBS = {
     "campaign_performance": changes.campaign_performance_job,
     "users_by_name": entities.users_by_name_job,
     "refresh_contact_documents": changes.refresh_contact_documents_job,
+    "account_groups": sales.account_groups_job,
+    "new_leads": sales.new_leads_job,
+    "purchase_attribution": sales.purchase_attribution_job,
+    "lead_scores": sales.lead_scores_job,
+    "merge_duplicate_entities": upkeep.merge_duplicate_entities_job,
+    "rebuild_contact_documents": upkeep.rebuild_contact_documents_job,
     "stream_click_events": streams.stream_click_events_job,
     "stream_form_submissions": streams.stream_form_submissions_job,
     "stream_email_status": streams.stream_email_status_job,

@@ -69,6 +69,13 @@ def write_run(spark: SparkSession, kind: str, tables: dict, *, fmt: str = "parqu
     return run_dir
 
 
+def staged(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that later steps neither repeat it nor depend on its executors."""
+    folder = new_run_dir(df.sparkSession, f"staged_{kind}")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def latest_complete_run(spark: SparkSession, kind: str) -> str | None:
     """The newest run of ``kind`` that carries its completion marker, or ``None``.
 
