@@ -53,12 +53,14 @@ def counted(interactions: DataFrame) -> DataFrame:
 def hourly_events(interactions: DataFrame) -> DataFrame:
     """Events that share a type, email, status, post and hour as one row, which every report takes as its log.
 
-    ``occurred_at`` is the first event's time.  All reports cut at midnight and look no closer than the hour.
+    ``occurred_at`` is the first event's time.  All reports cut at midnight and look no closer than the hour.  Rows made
+    from different parts of a log can simply be put together.  ``last_id`` is the highest event id.
     """
     at = F.col("occurred_at")
     return (counted(interactions)
             .groupBy("interaction_type_id", "email", "status", "post_url", _day().alias("_day"), F.hour(at).alias("_hour"))
-            .agg(F.min(at).alias("occurred_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events"))
+            .agg(F.min(at).alias("occurred_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events"),
+                 F.max("id").alias("last_id"))
             .drop("_day", "_hour"))
 
 

@@ -16,7 +16,7 @@ from crmlake import settings
 from crmlake.operators import dashboards as D
 from crmlake.operators import interactions as I
 from crmlake.operators import reference_sql
-from crmlake.sources.store import latest_complete_run, read_run_table, write_run
+from crmlake.sources.store import latest_complete_run, new_run_dir, read_run_table, write_run
 from crmlake.sources.tables import CrmTables
 
 INTERACTION_KIND = "interaction_dashboard"
@@ -36,21 +36,38 @@ def _stored(spark: SparkSession, run: str) -> DataFrame:
 
 # Engagement reports -------------------------------------------------------------------
 
-def publish_interaction_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> str:
+def _all_events(spark: SparkSession, run: str) -> DataFrame:
+    """The hourly events of a run and of the earlier ones that it builds on."""
+    parts = [row["run"] for row in read_run_table(spark, run, "_parts").collect()]
+    return spark.read.parquet(*[f"{part}/_events" for part in parts])
+
+
+def publish_interaction_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+                                  since: str | None = None) -> str:
     """Compute the fifteen engagement reports and publish them; returns the run folder.
 
     The log is read once, into hourly events; the per-user aggregate that four reports share
     comes from those.  Both are written into the run, and the reports then by one job.
+
+    ``since`` may name an earlier run over the same log.  Then only events with higher ids than it had are read from the
+    log, late ones included, since ids rise as events arrive; the rest comes from what the earlier runs stored, which
+    therefore have to be kept.  A run without ``since`` starts afresh.
     """
     t = CrmTables(spark, tables_dir)
     as_of = settings.as_of(spark, as_of)
+    run, log, parts = new_run_dir(spark, INTERACTION_KIND), t.interactions, []
+    if since:
+        parts = [row["run"] for row in read_run_table(spark, since, "_parts").collect()]
+        last = _all_events(spark, since).agg(F.max("last_id")).first()[0]
+        log = log if last is None else log.where(F.col("id") > last)
     return write_run(spark, INTERACTION_KIND, {
-        "_events": I.hourly_events(t.interactions),
-        "_per_user": lambda r: I.per_user(read_run_table(spark, r, "_events")),
-        "entries": lambda r: D.interaction_entries(read_run_table(spark, r, "_events"), t.interaction_types, as_of=as_of,
+        "_events": I.hourly_events(log),
+        "_parts": spark.createDataFrame([(part,) for part in [*parts, run]], "run string"),
+        "_per_user": lambda r: I.per_user(_all_events(spark, r)),
+        "entries": lambda r: D.interaction_entries(_all_events(spark, r), t.interaction_types, as_of=as_of,
                                                    users=read_run_table(spark, r, "_per_user")),
         "metadata": D.metadata(spark, as_of),
-    })
+    }, run_dir=run)
 
 
 def refresh_interaction_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,26 @@ def test_interaction_snapshot_equals_reports(spark, fresh_output):
         assert Counter(r.row_json for r in stored if r.report == name) == direct, name
 
 
+def test_refresh_from_new_events_gives_the_same_snapshot(spark, fresh_output, tmp_path):
+    log = CrmTables(spark, TABLES).interactions
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    os.symlink(f"{TABLES}/interaction_types.parquet", folder / "interaction_types.parquet")
+    cuts = [0, *log.approxQuantile("id", [0.5, 0.9], 0.01), 1 << 60]
+    run = None
+    for at in range(3):
+        log.where(F.col("id").between(cuts[at] + (at > 0), cuts[at + 1])).write.mode("append").parquet(f"{folder}/interactions.parquet")
+        run = dashboards.publish_interaction_dashboard(spark, str(folder), since=run)
+    # Only the last tenth of the log was read for the last run.
+    assert store.read_run_table(spark, run, "_events").agg(F.sum("events")).first()[0] < log.count() / 5
+    again = dashboards.publish_interaction_dashboard(spark, str(folder), since=run)
+    assert store.read_run_table(spark, again, "_events").isEmpty()
+    whole = dashboards.publish_interaction_dashboard(spark, TABLES)
+    expected = Counter(map(tuple, store.read_run_table(spark, whole, "entries").collect()))
+    for refreshed in (run, again):
+        assert Counter(map(tuple, store.read_run_table(spark, refreshed, "entries").collect())) == expected
+
+
 def test_failed_refresh_keeps_previous_snapshot(spark, fresh_output):
     first = dashboards.publish_interaction_dashboard(spark, TABLES)
 
