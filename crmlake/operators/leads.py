@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crmlake.functions.expressions import address_key, date_lit, small_side
 from crmlake.operators.overviews import live_ids
+from crmlake.sources.store import staged
 
 WEB_FORM, SOCIAL = 42, 2
 # A purchase within this many days is what a score predicts.
@@ -50,6 +51,8 @@ def new_leads(interactions: DataFrame, email_clicks: DataFrame, crmentity: DataF
     owners = (accountscf.select("accountid", address_key(F.col("cf_869")).alias("domain")).where("domain is not null")
               .join(crmentity.where("deleted = 0").select(F.col("crmid").alias("accountid"), "smownerid"), "accountid")
               .groupBy("domain").agg(F.min(F.struct("accountid", "smownerid")).alias("account")))
+    # Written first, so that the join can split a mail provider's domain that many leads share.
+    owners = staged(owners, "domain_owners")
     domain = F.when(F.contains("email", F.lit("@")), F.substring_index("email", "@", -1))
     return (seen.join(known, "email", "left_anti").withColumn("domain", domain).join(owners, "domain", "left")
             .select(*seen.columns, "account.accountid", "account.smownerid"))
