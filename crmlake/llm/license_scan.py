@@ -1,21 +1,21 @@
 """License notices in files, found through a positional index of rare license words.
 
-Every license has mandatory key phrases at known word offsets of its notice.  Files are looked
-up by the rarest words of each phrase; where these stand at the right distance from each
-other, the whole phrase is compared.  A license is named when its phrases are all there, in
-their places.  Everything is a DataFrame operation.
+Every license has mandatory key phrases at known word offsets of its notice.  The license words
+of each file that the fewest files have are looked up in the phrases; where several agree on
+where a phrase would start, the whole phrase is compared.  A license is named when its phrases
+are all there, in their places.  Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.functions.expressions import small_side
 from crmlake.llm.common import ascii_words, staged
-from crmlake.llm.phrase_index import index_terms, item_terms, passage_runs
+from crmlake.llm.phrase_index import index_terms, item_terms
 
 #: Short references that name a license by themselves.
 REFERENCES = [
@@ -64,6 +64,30 @@ def license_phrases(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "notice int, label string, reference boolean, at int, phrase string")
 
 
+def phrase_places(postings: DataFrame, items: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(item, doc_id, start)``: every place of a document where one of the phrases ``items(item, words)`` stands.
+
+    Of any ``width`` license words in a row, the one with the highest inverse document frequency is
+    looked up; ``width`` is the length of the shortest phrase.  A phrase of n words thus holds at
+    least ``n // width`` words that are looked up and agree on its start, so none is missed.
+    """
+    words = items.select("item", F.size("words").alias("size"), F.posexplode("words").alias("at", "term"))
+    words = staged(words.join(terms, "term").select("item", "size", "at", "term_id"), "phrase-words")
+    width = words.agg(F.min("size")).first()[0] or 1
+    places = postings.where("term_id >= 0")
+    files = staged(places.groupBy("term_id").agg(F.count_distinct("doc_id").alias("files")), "document-frequencies")
+    row = Window.partitionBy("doc_id").orderBy("place").rowsBetween(0, width - 1)
+    rarest = places.join(small_side(files), "term_id").select(
+        "doc_id", (F.max("place").over(row) - F.col("place")).alias("spread"), F.min(F.struct("files", "place", "term_id")).over(row).alias("word"))
+    rarest = rarest.where(F.col("spread") == width - 1).select("doc_id", "word.place", "word.term_id").distinct()
+    agreed = rarest.join(small_side(words), "term_id").groupBy("item", "size", "doc_id", (F.col("place") - F.col("at")).alias("start")).agg(
+        F.count("*").alias("n")).where(F.col("n") >= F.floor(F.col("size") / width))
+    starts = staged(agreed.select("item", "doc_id", "start"), "starts")
+    expected = starts.join(small_side(words), "item").withColumn("place", F.col("start") + F.col("at"))
+    return places.join(small_side(expected), ["doc_id", "place", "term_id"]).groupBy("item", "size", "doc_id", "start").agg(
+        F.count("*").alias("n")).where("n = size").select("item", "doc_id", "start")
+
+
 def scan_licenses(docs: DataFrame, phrases: DataFrame | None = None, drift: int = 5) -> DataFrame:
     """Licenses named in each of ``docs(doc_id, text)``.
 
@@ -80,8 +104,7 @@ def scan_licenses(docs: DataFrame, phrases: DataFrame | None = None, drift: int
     items = phrases.select("item", "words").distinct()
     terms = item_terms(items)
     postings = index_terms(docs, terms)
-    longest = phrases.agg(F.max(F.size("words"))).first()[0]
-    found = staged(passage_runs(postings, items, terms, longest).select("item", "doc_id", "start"), "places")
+    found = staged(phrase_places(postings, items, terms), "places")
     found = found.join(small_side(phrases.drop("words", "phrase")), "item")
     references = found.where("reference").groupBy("doc_id").agg(
         F.count("*").alias("n_references"), F.min("start").cast("long").alias("first_word"),
