@@ -137,7 +137,8 @@ def rebuilt_documents(contacts: DataFrame, documents: DataFrame) -> DataFrame:
         now = F.col(f"now.{section}")
         new = F.try_variant_get(F.parse_json(F.to_json(now, {"ignoreNullFields": "false"})), "$", JSON_OBJECT)
         before = F.coalesce(F.try_variant_get(F.col("was")[section], "$", JSON_OBJECT), nothing)
-        return F.to_variant_object(F.map_concat(F.map_filter(before, lambda k, _: ~F.map_contains_key(new, k)), new))
+        names = joined.schema["now"].dataType[section].dataType.names
+        return F.to_variant_object(F.map_concat(F.map_filter(before, lambda k, _: ~k.isin(names)), new))
     sections = F.create_map(*[x for s in SECTIONS for x in (F.lit(s), merged(s))])
     others = F.map_filter("was", lambda k, _: ~k.isin(*SECTIONS))
     return joined.withColumn("was", old).select(
