@@ -1,9 +1,8 @@
 """Byte-level BPE encoding through a table of distinct words, and decoding through the id-to-piece table.
 
-The corpus is split into words and counted once.  The words that recur most make up the
-word table: each is encoded once, and the tasks put its ids back at every position where the
-word stands.  The table has a fixed upper size, so it can be sent to every task.  Words outside
-it (most occur once or twice) are encoded where they stand, once per batch of documents.
+The corpus is split into distinct words, and each is encoded once.  The ids of the most frequent
+words are sent to every task, up to a fixed number; those of the others are joined with the
+texts they stand in.  Tasks then put the ids back at every position.
 """
 
 from __future__ import annotations
@@ -19,26 +18,24 @@ from crmlake.llm.bpe_words import WordEncoder, row_blocks, split_words, worker_e
 from crmlake.llm.common import staged
 
 
-def word_table(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17, longest: int = 40) -> DataFrame:
-    """``(word, ids)``, ids as little-endian 32-bit integers: recurring words of at most ``longest`` characters, the most frequent first.
+def word_table(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17) -> DataFrame:
+    """``(word, ids, common)`` for every distinct word, ids as little-endian 32-bit integers.
 
-    Only as many frequencies are taken, from the highest down, as fit into ``most_words`` rows.
+    ``common`` marks the most frequent words: as many frequencies, from the highest down, as fit into ``most_words`` rows.
     """
-    words = docs.select(F.explode(split_words(F.col("text"), tokenizer_json)).alias("word")).groupBy("word").count()
-    words = staged(words.where((F.col("count") > 1) & (F.length("word") <= longest)), "words")
+    words = staged(docs.select(F.explode(split_words(F.col("text"), tokenizer_json)).alias("word")).groupBy("word").count(), "words")
     sizes = words.groupBy("count").agg(F.count("*").alias("n")).selectExpr("count", "sum(n) over (order by count desc) as n")
     least = sizes.where(F.col("n") <= most_words).agg(F.min("count")).first()[0]
-    table = words.where(F.col("count") >= (F.lit(least) if least else F.lit(None))).select("word")
+    table = words.select("word", F.coalesce(F.col("count") >= F.lit(least).cast("long"), F.lit(False)).alias("common"))
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches):
         encoder = WordEncoder(sent.value)
         for batch in batches:
-            column = batch.column("word")
-            yield pa.RecordBatch.from_arrays(
-                [column, pa.array(encoder.encode_words(column.to_pylist()), pa.binary())], ["word", "ids"])
+            ids = pa.array(encoder.encode_words(batch.column("word").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("word"), ids, batch.column("common")], ["word", "ids", "common"])
 
-    return table.mapInArrow(encode, "word string, ids binary")
+    return staged(table.mapInArrow(encode, "word string, ids binary, common boolean"), "word-table")
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, most_words: int = 1 << 17) -> DataFrame:
@@ -47,23 +44,32 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, most_words: int = 1 <
     No special tokens are added, but one whose string stands in a text gets its id.  A null
     text has no ids.  Repeated rows stay apart; other columns are ignored.
     """
-    table = word_table(docs, tokenizer_json, most_words).toArrow()
+    table = word_table(docs, tokenizer_json, most_words)
+    common = table.where("common").select("word", "ids").toArrow()
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
+    known = context.broadcast(dict(zip(common["word"].to_pylist(), common["ids"].to_pylist())))
     sent = context.broadcast(tokenizer_json)
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.unhex(F.md5(text)).alias("of"))
+    # Common words go to every task; only the others are joined by a shuffle, once for each text they stand in.
+    others = texts.select("of", F.explode(F.array_distinct(split_words(F.col("text"), tokenizer_json))).alias("word")).join(
+        F.broadcast(table.where("common").select("word")), "word", "left_anti")
+    others = others.join(table.where("not common").select("word", "ids"), "word").groupBy("of").agg(
+        F.collect_set(F.struct("word", "ids")).alias("others"))
 
     def encode(batches):
         encoder = worker_encoder(sent.value)
         encoder.known = known.value
         for whole in batches:
             for batch in row_blocks(whole, "size"):
+                encoder.seen = dict(zip(*(c.to_pylist() for c in batch.column("others").flatten().flatten())))
                 offsets, ids = encoder.encode(batch.column("words"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids)], ["doc_id", "ids"])
 
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).alias("size"),
-                       split_words(text, tokenizer_json).alias("words")).mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.join(others, "of", "left").select(
+        "doc_id", F.octet_length("text").alias("size"), split_words(F.col("text"), tokenizer_json).alias("words"), "others").mapInArrow(
+        encode, "doc_id long, ids array<int>")
 
 
 def byte_of_character() -> dict[str, int]:
