@@ -119,7 +119,8 @@ def proximity_matches(postings: DataFrame, items: DataFrame, terms: DataFrame, s
     """``(item, doc_id)``: documents that hold an item's rarest words about where the item has them.
 
     The ``rarest`` rarest words have to stand at their distance from the rarest of all, give or
-    take ``slop`` words, so passages with single words changed, put in or left out are found too.
+    take ``slop`` words, so passages with some other words changed, put in or left out are found
+    too.  One that lacks any of the rarest words isn't.
     """
     spread = postings.groupBy("term_id").agg(F.count("*").alias("places"))
     words = items.select("item", F.posexplode("words").alias("at", "term")).join(terms, "term").join(spread, "term_id")
