@@ -150,6 +150,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = MO
     from the start.  Within a key, all first link to the most frequent fingerprint; afterwards
     only pairs that aren't yet connected are returned by the join, so a large group of near
     copies never becomes all its pairs.  Rows without a ``doc_id`` take part, but name no component.
+    Joins are by sorting: a fingerprint has dozens of keys, which the estimated size of a table doesn't count, so
+    a table that looks small enough to send to every task may be far too large for it.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"the keys find pairs that differ in at most {MOST_BITS} bits")
@@ -161,17 +163,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = MO
 
     stored = keyed(distinct.select("fingerprint", "n"), probing=False)
     leaders = stored.groupBy("key").agg(F.max_by("fingerprint", F.struct("n", "fingerprint")).alias("leader"), F.count("*").alias("size"))
-    to_leader = stored.join(leaders.where("size > 1"), "key").where(F.col("fingerprint") != F.col("leader")).where(near("fingerprint", "leader"))
+    to_leader = stored.join(leaders.where("size > 1").hint("merge"), "key").where(F.col("fingerprint") != F.col("leader")).where(near("fingerprint", "leader"))
     to_leader = staged(to_leader.select(F.col("fingerprint").alias("a"), F.col("leader").alias("b")).distinct(), "links")
     group = connected_components(to_leader)
-    grouped = staged(distinct.join(group, F.col("fingerprint") == F.col("node"), "left").select(
+    grouped = staged(distinct.join(group.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("part")), "fingerprints")
     left = keyed(grouped, probing=False).toDF("a", "part_a", "key")
     right = keyed(grouped, probing=True).toDF("b", "part_b", "key")
-    across = left.join(right, (left["key"] == right["key"]) & (F.col("part_a") != F.col("part_b")) & near("a", "b"))
+    across = left.join(right.hint("merge"), (left["key"] == right["key"]) & (F.col("part_a") != F.col("part_b")) & near("a", "b"))
     links = to_leader.union(across.select("a", "b"))
-    whole = distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select(
+    whole = distinct.join(connected_components(links).hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("part"))
     smallest = whole.groupBy("part").agg(F.min("first").alias("component_id"))
-    return signed.join(whole.join(smallest, "part").select("fingerprint", "component_id"), "fingerprint").select(
+    named = whole.join(smallest.hint("merge"), "part").select("fingerprint", "component_id")
+    return signed.join(named.hint("merge"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")

@@ -55,6 +55,16 @@ def test_near_documents_are_grouped(spark):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_documents_are_grouped_without_sending_a_table_to_every_task(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five {i // 2}") for i in range(20)], "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = {r.doc_id: r.component_id for r in near_duplicates(docs, most_bits=0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {i: i // 2 * 2 for i in range(20)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(9)
     centres = random.normal(size=(60, 16))
