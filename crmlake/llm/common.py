@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smallest neighbour, then each node and its smaller neighbours do.  Every round costs
     a few shuffles of the remaining edges, and the number of rounds grows with the logarithm
     of the longest chain.  Minima are combined before each shuffle, and the joins on a hot
-    node can be split, so no component has to fit into one task.
+    node can be split, so no component has to fit into one task.  They sort both sides: edges take far
+    less room in files than in memory, so their files don't tell if they can be sent to every task.
     """
     edge = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edge = staged(edge, "edges")
@@ -62,9 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edge.union(edge.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a")
+        small = large.join(low.hint("merge"), "a")
         edge = staged(small.select("a", F.col("m").alias("b")).union(
             small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "edges")
         now = edge.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
