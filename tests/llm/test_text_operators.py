@@ -168,6 +168,30 @@ def test_every_dropped_line_is_like_one_that_stays(spark):
     assert found[700] == found[704] == 0 and found[701] == 1
 
 
+def test_no_line_stays_that_is_like_an_earlier_template(spark):
+    # Made up: lines of equal beginnings that are like one of 150 templates each, in one large and two small nodes.
+    random, letters = np.random.default_rng(7), "abcdefghijklmnopqrst"
+    bases = [["we", "give", *(f"{letters[int(w)]}x" for w in random.integers(0, 20, 10))] for _ in range(150)]
+    bases += [["small", node, *(f"{letters[int(w)]}y" for w in random.integers(0, 20, 6))] for node in ("one", "two") for _ in range(12)]
+    texts = []
+    for _ in range(900):
+        words = list(bases[int(random.integers(len(bases)))])
+        for place in random.integers(2, len(words), int(random.integers(0, 3))):
+            words[place] = f"{letters[int(random.integers(20))]}new"
+        texts.append(" ".join(words))
+
+    def like(a, b):
+        a, b = a.split(), b.split()
+        return a[:2] == b[:2] and len(a) == len(b) and sum(x != y for x, y in zip(a, b)) * 5 <= len(a)
+
+    kept = []
+    for i, text in enumerate(texts):
+        if not any(like(text, texts[k]) for k in kept):
+            kept.append(i)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_recurring_lines(rows).where("n_dropped = 0").collect()) == kept
+
+
 def test_pipeline_stages_pass_other_columns_and_unnamed_documents_through(spark, tmp_path):
     prose = [" ".join(f"{a}{b}{i}x" for a in "klmnop" for b in "aeiou") + f".\nSee part {i} of it." for i in range(6)]
     texts = prose + [prose[0], None, ""]
