@@ -30,7 +30,8 @@ from crmlake.operators.cleaning import (
 from crmlake.sources import feed as fd
 from crmlake.sources.schemas import REQUIRED, whole_schema
 
-BUCKET_ROWS = 1 << 20
+# Rows that one task numbers, and then builds table rows from, which takes far longer than the numbering.
+BUCKET_ROWS = 1 << 13
 # At most this many buckets, so their bounds and the broadcast table of offsets stay small.
 MAX_BUCKETS = 1 << 12
 # Header defaults for keys a message leaves out (and for nulls in not-null columns).

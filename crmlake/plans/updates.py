@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlake import settings
 from crmlake.operators import customer_status as CS
+from crmlake.operators import email_status as E
 from crmlake.operators import records as R
 from crmlake.plans import changes as ch
 from crmlake.sources.schemas import whole_schema
-from crmlake.sources.store import read_run_table, write_run
+from crmlake.sources.store import complete_run, new_run_dir, read_run_table, write_tables
 from crmlake.sources.tables import CrmTables
 
 #: Tables of every CRM folder that an update may change, and two that only earlier updates leave.
 ENTITY_TABLES = ("crmentity", "accounts", "accountscf", "accountbillads", "accountshipads", "contactdetails", "contactscf")
 EXTRA_TABLES = ("contactsubdetails", "contactaddress")
+#: Custom fields change in nearly every step.  The other tables are final after the patches, but for entities created later.
+CUSTOM_TABLES = ("accountscf", "contactscf")
+PATCHED_TABLES = tuple(name for name in ENTITY_TABLES if name not in CUSTOM_TABLES)
 STEP_OF = "crm_update_steps/"
 
 
@@ -36,34 +41,46 @@ def update_run(spark: SparkSession, feed_dir: str, start: str | None = None) ->
     update.  Every created entity keeps its header row, so ids go on after the highest of them.
     Beside the tables the run holds the id ``counter``, the rejected inserts (``quarantine``),
     patches without a target (``not_found``) and patch values that don't fit (``not_stored``).
+    Steps write what they change; each table takes the changes of all steps in one go.
     """
     t = CrmTables(spark, start or feed_dir, whole=True)
     if start is None:
         t = t.replaced({name: spark.createDataFrame([], whole_schema(name)) for name in EXTRA_TABLES})
     quarantine, not_found, not_stored = [], [], []
     for kind, names in ch.INSERT_TABLES.items():
-        run = ch._insert_run(t, feed_dir, kind, STEP_OF)
-        t = t.replaced({n: t[n].unionByName(read_run_table(spark, run, n)) for n in names})
-        quarantine.append(read_run_table(spark, run, "quarantine"))
+        step = ch._insert_run(t, feed_dir, kind, STEP_OF)
+        t = t.replaced({n: t[n].unionByName(read_run_table(spark, step, n)) for n in names})
+        quarantine.append(read_run_table(spark, step, "quarantine"))
+    # No later step changes a key, so steps that only ask which ids exist read the tables as the inserts left them.
+    inserted = t
     for entity, targets in ch.PATCH_TABLES.items():
-        run = ch._patch_run(t, feed_dir, entity, STEP_OF)
-        changes = read_run_table(spark, run, "changes")
-        touched = {row.section for row in changes.select("section").distinct().collect()}
-        t = t.replaced({table: read_run_table(spark, run, table) for s, (table, _) in targets.items() if s in touched})
-        not_found.append(read_run_table(spark, run, "not_found").withColumn("entity", F.lit(entity)))
-        not_stored.append(read_run_table(spark, run, "not_stored").withColumn("entity", F.lit(entity)))
-    run = ch._email_status_run(t, feed_dir, STEP_OF)
-    t = t.replaced({"contactscf": read_run_table(spark, run, "contactscf")})
+        step = ch._patch_run(inserted, feed_dir, entity, STEP_OF, versions=False)
+        changes = read_run_table(spark, step, "changes")
+        touched = ch.touched_sections(changes)
+        t = t.replaced({table: R.apply_changes(t[table], table, key, changes, section)
+                        for section, (table, key) in targets.items() if section in touched})
+        not_found.append(read_run_table(spark, step, "not_found").withColumn("entity", F.lit(entity)))
+        not_stored.append(read_run_table(spark, step, "not_stored").withColumn("entity", F.lit(entity)))
+
+    run = new_run_dir(spark, "crm_update")
+    written = write_tables(run, {f"{name}.parquet": t[name] for name in PATCHED_TABLES})
+    t = t.replaced({name: read_run_table(spark, run, f"{name}.parquet") for name in PATCHED_TABLES})
+    known = t.replaced({"contactscf": inserted.contactscf})
+    step = ch._email_status_run(known, feed_dir, STEP_OF, versions=False)
+    t = t.replaced({"contactscf": E.updated_custom_fields(t.contactscf, read_run_table(spark, step, "updates"))})
     types = (CS.CONTACT, CS.ACCOUNT)
-    run = ch.status_run(spark, feed_dir, types, (CS.ACTIVE, CS.INACTIVE), STEP_OF + "customer_status", t)
-    t = t.replaced({CS.CUSTOM[d][0]: read_run_table(spark, run, CS.CUSTOM[d][0]) for d in types})
-    created = sorted({n for d in types for n in ch.CREATED_TABLES[d]})
-    t = t.replaced({n: t[n].unionByName(read_run_table(spark, run, f"new_{n}")) for n in created})
-    return write_run(spark, "crm_update", {
-        **{f"{name}.parquet": t[name] for name in (*ENTITY_TABLES, *EXTRA_TABLES)},
-        "counter": t.crmentity.agg(F.max("crmid").alias("counter")),
+    step = ch.status_run(spark, feed_dir, types, (CS.ACTIVE, CS.INACTIVE), STEP_OF + "customer_status", known, versions=False)
+    changes, as_of = read_run_table(spark, step, "changes"), settings.as_of(spark)
+    t = t.replaced({CS.CUSTOM[d][0]: CS.apply_to_custom_fields(t[CS.CUSTOM[d][0]], changes, d, as_of=as_of) for d in types})
+    created = {n: read_run_table(spark, step, f"new_{n}") for n in sorted({n for d in types for n in ch.CREATED_TABLES[d]})}
+    write_tables(run, {f"{n}.parquet": rows for n, rows in created.items() if n in PATCHED_TABLES}, mode="append")
+    written += write_tables(run, {
+        **{f"{n}.parquet": t[n].unionByName(created[n]) for n in (*CUSTOM_TABLES, *EXTRA_TABLES)},
+        "counter": lambda r: read_run_table(spark, r, "crmentity.parquet").agg(F.max("crmid").alias("counter")),
         "quarantine": _union(quarantine), "not_found": _union(not_found), "not_stored": _union(not_stored),
     })
+    complete_run(spark, run, "crm_update", written)
+    return run
 
 
 def update_crm_tables_job(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:

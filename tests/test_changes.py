@@ -128,6 +128,18 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert [r.new_id for r in number_by_seq(far, 100, bucket_rows=64).orderBy("seq").collect()] == list(range(101, 5102))
 
 
+def test_numbering_leaves_rows_in_several_tasks(spark):
+    from crmlake.operators.records import number_by_seq
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = number_by_seq(spark.range(1, 50_001).withColumnRenamed("id", "seq"), 7)
+        assert rows.where("new_id = seq + 7").count() == 50_000
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_inserted_accounts_round_trip(spark):
     report = changes.insert_accounts_job(spark, folder("sf0.01"))
     headers = changes.build_entity_headers_job(spark, folder("sf0.01"))

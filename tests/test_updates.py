@@ -66,6 +66,22 @@ def test_each_step_builds_on_the_one_before(spark, tmp_path):
     assert again == {**dict.fromkeys(rows, False), top + 4: True}
 
 
+def test_an_update_writes_each_table_once(spark, tmp_path):
+    known = CrmTables(spark, f"{DATA}/sf0.001").accountscf.select("accountid").first().accountid
+    # Made-up messages that reach the same tables in several steps.
+    feed = write_feed(spark, tmp_path / "feed", [
+        ("account_patch", {"account_id": known, "crmentity": {"source": "TEST"}, "account_custom_fields": {"cf_869": "patched.test"}}),
+        ("customer_status", {"status": "active", "dataType": "account", "domain": "patched.test"}),
+    ])
+    run = updates.update_run(spark, feed)
+    assert {f"{name}.parquet" for name in updates.ENTITY_TABLES} <= set(spark.read.json(f"{run}/_complete").first().tables)
+    row = CrmTables(spark, run).accountscf.where(f"accountid = {known}").first()
+    assert (row.cf_869, row.cf_933, row.cf_935) == ("patched.test", "1", TODAY)
+    for step in ("account_patch", "contact_patch", "email_status", "customer_status"):
+        marker = f"{latest_complete_run(spark, updates.STEP_OF + step)}/_complete"
+        assert not set(spark.read.json(marker).first().tables) & set(updates.ENTITY_TABLES)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_campaign_reach_equals_plain_python(spark, scale):
     folder = f"{DATA}/{scale}"
