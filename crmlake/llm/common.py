@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.session import checkpoint_dir
@@ -51,23 +51,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 
     Alternates two star rewrites until nothing changes: larger neighbours of a node link to
-    its smallest neighbour, then each node and its smaller neighbours do.  Every round costs
-    a few shuffles of the remaining edges, and the number of rounds grows with the logarithm
-    of the longest chain.  Minima are combined before each shuffle, and the joins on a hot
-    node can be split, so no component has to fit into one task.  They sort both sides: edges take far
-    less room in files than in memory, so their files don't tell if they can be sent to every task.
+    its smallest neighbour, then each node and its smaller neighbours do.  The number of rounds
+    grows with the logarithm of the longest chain.  Either rewrite deals the remaining edges out by
+    node once, and drops repeated edges and finds the smallest neighbour where they then are.  The
+    neighbours of a node are sorted and read through in one task, which can spill them to disk.
     """
-    edge = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edge = staged(edge, "edges")
+    edge = staged(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    smallest = F.min("b").over(Window.partitionBy("a"))
     before = None
     while True:
-        both = edge.union(edge.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low.hint("merge"), "a")
-        edge = staged(small.select("a", F.col("m").alias("b")).union(
-            small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "edges")
+        both = edge.union(edge.select("b", "a")).repartition("a").distinct()
+        large = both.withColumn("m", F.least("a", smallest)).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.repartition("a").distinct().withColumn("m", smallest)
+        edge = staged(small.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")), "edges")
         now = edge.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -167,13 +167,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = MO
     to_leader = staged(to_leader.select(F.col("fingerprint").alias("a"), F.col("leader").alias("b")).distinct(), "links")
     group = connected_components(to_leader)
     grouped = staged(distinct.join(group.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("part")), "fingerprints")
-    left = keyed(grouped, probing=False).toDF("a", "part_a", "key")
-    right = keyed(grouped, probing=True).toDF("b", "part_b", "key")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("part")), "fingerprints")
+    parts = grouped.select("fingerprint", "part")
+    left = keyed(parts, probing=False).toDF("a", "part_a", "key")
+    right = keyed(parts, probing=True).toDF("b", "part_b", "key")
     across = left.join(right.hint("merge"), (left["key"] == right["key"]) & (F.col("part_a") != F.col("part_b")) & near("a", "b"))
-    links = to_leader.union(across.select("a", "b"))
-    whole = distinct.join(connected_components(links).hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("part"))
+    # What the first links connect counts as one node from here on.
+    joined = connected_components(across.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    whole = grouped.join(joined.hint("merge"), F.col("part") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "part").alias("part"))
     smallest = whole.groupBy("part").agg(F.min("first").alias("component_id"))
     named = whole.join(smallest.hint("merge"), "part").select("fingerprint", "component_id")
     return signed.join(named.hint("merge"), "fingerprint").select(

@@ -31,6 +31,21 @@ def test_components_of_chains_stars_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_deal_edges_out_twice_a_round(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    edges = spark.createDataFrame([(1, 2), (1, 3), (4, 5)], "a long, b long")
+    context.setJobGroup("components", "two stars")
+    try:
+        found = connected_components(edges)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("components")]
+    stages = {s for job in jobs for s in job.stageIds if (info := tracker.getStageInfo(s)) and info.numCompletedTasks}
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    # Two rounds of two shuffles, a written file and a digest each, after the edges are written once.
+    assert len(stages) <= 12
+
+
 def test_keys_meet_for_every_spread_of_four_bits():
     random, code = np.random.default_rng(3), GolayCode()
     one = random.integers(0, 1 << 63, 5_000, dtype="u8")
