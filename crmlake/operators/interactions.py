@@ -70,6 +70,14 @@ def _events(condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(n), F.lit(0))
 
 
+def _distinct(c: Column | str) -> Column:
+    """How many distinct non-null values a group has, for columns with few of them in any one group.
+
+    They are gathered while grouping. ``count_distinct`` would first group by these values as well.
+    """
+    return F.size(F.collect_set(c)).cast("long")
+
+
 def _span_days(first: Column, last: Column) -> Column:
     """Calendar days between the dates of two timestamps."""
     return F.datediff(F.to_date(last), F.to_date(first)).cast("int")
@@ -107,10 +115,10 @@ def per_user(interactions: DataFrame) -> DataFrame:
         .groupBy("email")
         .agg(
             _events().alias("n"),
-            F.count_distinct(_day()).alias("days"),
+            _distinct(_day()).alias("days"),
             F.min("occurred_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.size(F.collect_set("interaction_type_id")).cast("long").alias("types_used"),
+            _distinct("interaction_type_id").alias("types_used"),
         )
     )
 
@@ -304,8 +312,8 @@ def top_users(interactions: DataFrame, interaction_types: DataFrame, limit: int
         .groupBy("email")
         .agg(
             _events().alias("total_interactions"),
-            F.size(F.collect_set("interaction_type_id")).cast("long").alias("interaction_types_used"),
-            F.count_distinct(_day()).alias("days_active"),
+            _distinct("interaction_type_id").alias("interaction_types_used"),
+            _distinct(_day()).alias("days_active"),
             F.min("occurred_at").alias("first_interaction"),
             F.max("last_at").alias("last_interaction"),
             _distinct_sorted_text(F.col("type_name")).alias("interaction_types"),
@@ -347,8 +355,8 @@ def post_performance(interactions: DataFrame, interaction_types: DataFrame, limi
         .agg(
             _events().alias("total_interactions"),
             F.count_distinct("email").alias("unique_engagers"),
-            F.size(F.collect_set("interaction_type_id")).cast("long").alias("interaction_types"),
-            F.count_distinct("status").alias("unique_statuses"),
+            _distinct("interaction_type_id").alias("interaction_types"),
+            _distinct("status").alias("unique_statuses"),
             F.min("occurred_at").alias("first_interaction"),
             F.max("last_at").alias("last_interaction"),
             _distinct_sorted_text(F.col("type_name")).alias("interaction_types_list"),
