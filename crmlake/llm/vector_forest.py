op5_near_embeddings: do the costly vector work only where it is needed

Symptom: Linking near vectors took far more CPU time than comparing them needs.
Evidence: On 51,282 vectors the query used 1225 CPU seconds per GB (JVM 583, Python 604) and shuffled 305 MB. Sorting for the last join converted whole vectors at every comparison, each pair in a leaf was checked against earlier leaves though few pairs are near, and single-precision vectors were sent out in double precision.
Fix: The join sorts by a hash of the vector first, only near pairs are checked against earlier leaves, and vectors widen to double precision when they are compared.
Effect: at 0.6 GB of input CPU 284 -> 215 s, shuffle 0.69 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 105 -> 102 MB; at 6 GB of input CPU 5486 -> 1456 s, shuffle 15.44 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 1.79 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 176 -> 143 MB; with hot keys, at 0.6 GB of input CPU 360 -> 379 s, shuffle 0.97 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 172 -> 143 MB.

@@ -94,7 +94,10 @@ def compare_leaf(table: pa.Table, least_cosine: float) -> pa.Table:
             found &= block[part, None] != block
         found[np.arange(found.shape[0]), np.arange(at, at + found.shape[0])] = False
         near[part] = found
-        links[part] = (found & (member[part] @ member.T == 0)) @ weight
+        # Most vectors are near no other, and only pairs that are near need a look at the leaves before this one.
+        own, others = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+        first_met = member[at + own] @ member[others].T == 0
+        links[at + own] = (found[np.ix_(own, others)] & first_met) @ weight[others]
     linked = np.flatnonzero(near.any(axis=1))
     while len(linked):
         before = low[linked].copy()
@@ -119,7 +122,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, trees: int = 4,
     no split may part, is compared block by block in many tasks.
     """
     spark = vectors.sparkSession
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Single precision stays as it is until vectors are compared: each is sent to many leaves.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
                         & F.exists("vector", lambda x: x != 0), F.lit(False))
     distinct = staged(vectors.where(usable).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
@@ -139,9 +144,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, trees: int = 4,
             leaves = pa.ListArray.from_arrays(cuts, leaf.astype(np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, leaves], [*batch.schema.names, "leaves"])
 
-    routed = distinct.mapInArrow(route, "vector array<double>, id long, weight long, leaves array<int>")
+    routed = distinct.mapInArrow(route, f"vector {kind}, id long, weight long, leaves array<int>")
     routed = routed.withColumn("leaf", F.explode("leaves"))
-    sizes = distinct.mapInArrow(route, "vector array<double>, id long, weight long, leaves array<int>").select(
+    sizes = distinct.mapInArrow(route, f"vector {kind}, id long, weight long, leaves array<int>").select(
         F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / leaf_rows).cast("int").alias("blocks"))
     blocks = routed.join(F.broadcast(sizes), "leaf").withColumn("block", F.pmod(F.hash("id"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -152,5 +157,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, trees: int = 4,
     component = connected_components(compared.select(F.col("id").alias("a"), F.col("low").alias("b")))
     classes = distinct.join(links, "id", "left").join(component, F.col("id") == F.col("node"), "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = vectors.where(usable).join(classes, "vector").select("vec_id", "n_links", "component_id")
+    # Sorted by hash first: comparing two arrays of numbers costs far more than comparing two hashes.
+    code = F.xxhash64("vector")
+    linked = vectors.where(usable).withColumn("hash", code).join(classes.withColumn("hash", code), ["hash", "vector"]).select(
+        "vec_id", "n_links", "component_id")
     return linked.union(vectors.where(~usable).select("vec_id", F.lit(0).cast("long"), "vec_id"))

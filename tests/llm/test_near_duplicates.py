@@ -97,3 +97,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert sum(found[i] == expected[i] for i in expected) >= 0.98 * len(expected)
     assert all(found[i][0] <= expected[i][0] for i in expected)
     assert near_vectors(vectors.where("false")).count() == 0
+
+
+def test_near_vectors_in_single_precision(spark):
+    # Made-up vectors: equal ones, one of them with a negative zero, an id that comes twice and a vector without an id.
+    rows = [(1, [0.0, 1.0, 2.0]), (2, [-0.0, 1.0, 2.0]), (2, [0.0, 1.0, 2.0]), (3, [0.0, 1.0, 2.1]), (4, [5.0, 0.0, 0.0]),
+            (None, [0.0, 1.0, 2.0]), (5, None)]
+    single, double = (spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>") for kind in ("float", "double"))
+    found = near_vectors(single)
+    expected = sorted([(1, 4, 1), (2, 4, 1), (2, 4, 1), (None, 4, 1), (3, 4, 1), (4, 0, 4), (5, 0, 5)], key=str)
+    assert sorted(map(tuple, found.collect()), key=str) == expected
+    assert sorted(map(tuple, near_vectors(double).collect()), key=str) == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "array<double>" not in plan and "xxhash64(vector" in plan
