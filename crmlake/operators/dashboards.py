@@ -70,15 +70,17 @@ def metadata(spark, as_of: dt.datetime) -> DataFrame:
 # Interaction dashboard ----------------------------------------------------------------
 
 def interaction_entries(interactions: DataFrame, interaction_types: DataFrame, *, as_of: dt.datetime,
-                        users: DataFrame | None = None) -> DataFrame:
+                        users: DataFrame | None = None, recent: DataFrame | None = None) -> DataFrame:
     """Every row of the fifteen engagement reports as a snapshot entry (section = report name).
 
     ``users`` may pass a stored per-user aggregate, which the four per-user reports
-    then read instead of each aggregating the whole log again.
+    then read instead of each aggregating the whole log again.  ``recent`` may pass the stored
+    :func:`crmlake.operators.interactions.recent_events`, for the reports that look at no others.
     """
     out = None
     for name, build in I.REPORTS.items():
-        part = entries(name, build(interactions, interaction_types, as_of, users))
+        log = recent if recent is not None and name in I.RECENT_REPORTS else interactions
+        part = entries(name, build(log, interaction_types, as_of, users))
         out = part if out is None else out.unionByName(part)
     return out
 

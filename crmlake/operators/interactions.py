@@ -37,6 +37,8 @@ TOP_POSTS = 100
 TOP_VELOCITY = 50
 TOP_INACTIVE = 100
 INACTIVE_AFTER_DAYS = 30
+# The longest time that a report in RECENT_REPORTS looks back.
+RECENT_DAYS = 30
 
 
 def _day(c: str = "occurred_at") -> Column:
@@ -64,6 +66,11 @@ def hourly_events(interactions: DataFrame) -> DataFrame:
             .drop("_day", "_hour"))
 
 
+def recent_events(interactions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The part of a log that the reports in :data:`RECENT_REPORTS` look at."""
+    return interactions.where(F.col("occurred_at") >= ts_lit(midnight(as_of) - dt.timedelta(days=RECENT_DAYS)))
+
+
 def _events(condition: Column | None = None) -> Column:
     """The number of events, or of those that meet ``condition``."""
     n = F.col("events") if condition is None else F.when(condition, F.col("events"))
@@ -209,7 +216,7 @@ def weekly_trends_dashboard(
 
 def daily_trends_30d(interactions: DataFrame, *, as_of: dt.datetime) -> DataFrame:
     """Per calendar date since midnight of ``as_of`` minus 30 days: volume, users, types, posts."""
-    since = ts_lit(midnight(as_of) - dt.timedelta(days=30))
+    since = ts_lit(midnight(as_of) - dt.timedelta(days=RECENT_DAYS))
     return (
         counted(interactions).where(F.col("occurred_at") >= since)
         .groupBy(_day().alias("activity_date"))
@@ -498,3 +505,6 @@ REPORTS = {
     "engagement_velocity": lambda i, t, a, u=None: engagement_velocity(i, users=u),
     "inactive_users": lambda i, t, a, u=None: inactive_users(i, as_of=a, users=u),
 }
+
+# Reports that look back RECENT_DAYS at most, so that a log of those days is enough for them.
+RECENT_REPORTS = ("weekly_trends_dashboard", "daily_trends_30d", "recent_activity_7d")

@@ -46,8 +46,8 @@ def publish_interaction_dashboard(spark: SparkSession, tables_dir: str, as_of: d
                                   since: str | None = None) -> str:
     """Compute the fifteen engagement reports and publish them; returns the run folder.
 
-    The log is read once, into hourly events; the per-user aggregate that four reports share
-    comes from those.  Both are written into the run, and the reports then by one job.
+    The log is read once, into hourly events; the per-user aggregate and the recent events that
+    several reports share come from those.  All are written into the run, and the reports then by one job.
 
     ``since`` may name an earlier run over the same log.  Then only events with higher ids than it had are read from the
     log, late ones included, since ids rise as events arrive; the rest comes from what the earlier runs stored, which
@@ -64,8 +64,10 @@ def publish_interaction_dashboard(spark: SparkSession, tables_dir: str, as_of: d
         "_events": I.hourly_events(log),
         "_parts": spark.createDataFrame([(part,) for part in [*parts, run]], "run string"),
         "_per_user": lambda r: I.per_user(_all_events(spark, r)),
+        "_recent": lambda r: I.recent_events(_all_events(spark, r), as_of),
         "entries": lambda r: D.interaction_entries(_all_events(spark, r), t.interaction_types, as_of=as_of,
-                                                   users=read_run_table(spark, r, "_per_user")),
+                                                   users=read_run_table(spark, r, "_per_user"),
+                                                   recent=read_run_table(spark, r, "_recent")),
         "metadata": D.metadata(spark, as_of),
     }, run_dir=run)
 

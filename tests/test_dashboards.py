@@ -50,6 +50,19 @@ def test_interaction_snapshot_equals_reports(spark, fresh_output):
         assert Counter(r.row_json for r in stored if r.report == name) == direct, name
 
 
+def test_recent_reports_need_only_recent_events(spark):
+    t = CrmTables(spark, TABLES)
+    as_of = settings.as_of(spark)
+    recent = I.recent_events(t.interactions, as_of)
+    assert 0 < recent.count() < t.interactions.count() / 2
+    for name in I.RECENT_REPORTS:
+        of_all, of_recent = (I.REPORTS[name](log, t.interaction_types, as_of).collect() for log in (t.interactions, recent))
+        assert of_all == of_recent and of_all, name
+    # No recent events are given here, so nothing can come from the whole log.
+    entries = D.interaction_entries(t.interactions, t.interaction_types, as_of=as_of, recent=recent.where("false"))
+    assert entries.where(F.col("section").isin(*I.RECENT_REPORTS)).isEmpty()
+
+
 def test_refresh_from_new_events_gives_the_same_snapshot(spark, fresh_output, tmp_path):
     log = CrmTables(spark, TABLES).interactions
     folder = tmp_path / "tables"
